@@ -107,7 +107,7 @@ def classify_rating(rating: Column) -> tuple[Column, Column]:
 
 def parse_compact_date(c: Column) -> Column:
     """yyyyMMdd text to a date; blank or invalid gives NULL."""
-    return F.try_to_date(F.trim(c), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.trim(c), "yyyyMMdd")
 
 
 def parse_compact_timestamp(c: Column) -> Column:
