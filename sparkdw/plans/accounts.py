@@ -19,7 +19,7 @@ from ..operators.scd import (
 from ..sources.actions import ACCOUNT_EVENTS, flatten_actions
 from ..sources.tables import last_batch, read_feed
 from .common import Loaded
-from .customers import customer_dimension_after, customer_versions_full, with_customer_keys
+from .customers import customer_dimensions, customer_versions_full, with_customer_keys
 from .reference import load_dim_broker
 
 ORDER = ("batch_id", "action_ts", "action_seq")
@@ -168,11 +168,10 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
 def account_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
     actions = read_feed(spark, feed_dir, "customer_actions")
     brokers = load_dim_broker(spark, feed_dir).checkpoint()
-    customers = customer_dimension_after(spark, feed_dir, 1)
-    dim = build_dim_account(actions, customers, brokers).table.checkpoint()
+    customers = customer_dimensions(spark, feed_dir, batch_id)
+    dim = build_dim_account(actions, customers[1], brokers).table.checkpoint()
     for b in range(2, batch_id + 1):
-        customers = customer_dimension_after(spark, feed_dir, b)
-        dim = apply_account_batch(dim, actions, b, customers, brokers).checkpoint()
+        dim = apply_account_batch(dim, actions, b, customers[b], brokers).checkpoint()
     return dim
 
 

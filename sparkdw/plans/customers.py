@@ -388,14 +388,23 @@ def apply_customer_batch(dim: DataFrame, actions: DataFrame, batch_id: int) -> D
     return old.select(*cols).unionByName(new.select(*cols))
 
 
-def customer_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
-    """Core customer dimension (with Seq) after ``batch_id``, batch by batch."""
+def customer_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, DataFrame]:
+    """Core customer dimension (with Seq) after each batch 1..``batch_id``.
+
+    Each state is checkpointed to the shared work folder, so later batches
+    start from a short lineage.
+    """
     actions = read_feed(spark, feed_dir, "customer_actions")
     dim = with_customer_keys(versions_from_actions(actions, 1)).select(*DIM_CUSTOMER_CORE, "Seq")
-    dim = dim.checkpoint()
+    states = {1: dim.checkpoint()}
     for b in range(2, batch_id + 1):
-        dim = apply_customer_batch(dim, actions, b).checkpoint()
-    return dim
+        states[b] = apply_customer_batch(states[b - 1], actions, b).checkpoint()
+    return states
+
+
+def customer_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
+    """Core customer dimension (with Seq) after ``batch_id``."""
+    return customer_dimensions(spark, feed_dir, batch_id)[batch_id]
 
 
 def update_dim_customer(spark: SparkSession, feed_dir: str, batch_id: int | None = None) -> DataFrame:
