@@ -165,14 +165,20 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
     return old.select(*cols).unionByName(new_valid.select(*cols))
 
 
-def account_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
+def account_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, DataFrame]:
+    """DimAccount (with helper columns) after each batch 1..``batch_id``, checkpointed."""
     actions = read_feed(spark, feed_dir, "customer_actions")
     brokers = load_dim_broker(spark, feed_dir).checkpoint()
     customers = customer_dimensions(spark, feed_dir, batch_id)
-    dim = build_dim_account(actions, customers[1], brokers).table.checkpoint()
+    states = {1: build_dim_account(actions, customers[1], brokers).table.checkpoint()}
     for b in range(2, batch_id + 1):
-        dim = apply_account_batch(dim, actions, b, customers[b], brokers).checkpoint()
-    return dim
+        states[b] = apply_account_batch(states[b - 1], actions, b, customers[b],
+                                        brokers).checkpoint()
+    return states
+
+
+def account_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
+    return account_dimensions(spark, feed_dir, batch_id)[batch_id]
 
 
 def update_dim_account(spark: SparkSession, feed_dir: str, batch_id: int | None = None) -> DataFrame:
