@@ -80,3 +80,20 @@ def last_batch(spark: SparkSession, feed_dir: str, name: str = "customer_actions
     """Largest batch id of a feed (answered from Parquet statistics)."""
     row = read_feed(spark, feed_dir, name).agg(F.max("batch_id")).first()
     return int(row[0])
+
+
+# Declared schemas of the change feeds read as streams.
+FEED_SCHEMAS = {
+    "cash_txns": "ct_ca_id BIGINT, batch_id INT, cdc_flag STRING, cdc_dsn BIGINT, "
+                 "ct_dts TIMESTAMP_NTZ, ct_amt DECIMAL(15,2), ct_name STRING",
+    "daily_market": "dm_date DATE, dm_s_symb STRING, dm_close DECIMAL(8,2), "
+                    "dm_high DECIMAL(8,2), dm_low DECIMAL(8,2), dm_vol BIGINT, batch_id INT, "
+                    "cdc_flag STRING, cdc_dsn BIGINT",
+    "watch_history": "w_c_id BIGINT, batch_id INT, cdc_flag STRING, cdc_dsn BIGINT, "
+                     "w_s_symb STRING, w_dts TIMESTAMP_NTZ, w_action STRING",
+    "trades": "t_id BIGINT, batch_id INT, cdc_flag STRING, cdc_dsn BIGINT, t_dts TIMESTAMP_NTZ, "
+              "t_st_id STRING, t_tt_id STRING, t_is_cash STRING, t_s_symb STRING, t_qty INT, "
+              "t_bid_price DECIMAL(6,2), t_ca_id BIGINT, t_exec_name STRING, "
+              "t_trade_price DECIMAL(8,2), t_chrg DECIMAL(10,2), t_comm DECIMAL(10,2), "
+              "t_tax DECIMAL(10,2)",
+}

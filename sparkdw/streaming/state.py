@@ -1,0 +1,39 @@
+"""A table kept as one snapshot per committed micro-batch.
+
+``foreachBatch`` handlers read the latest snapshot committed before their
+epoch, merge the micro-batch into it and write the result as the snapshot
+of their own epoch, then mark the epoch committed.  A re-run of an epoch
+(after a failure or restart) reads the same earlier snapshot and overwrites
+the same folder, so every epoch is applied exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class EpochTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def committed_epochs(self) -> list[int]:
+        try:
+            marks = self.spark.read.parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return []
+        return sorted(r.epoch for r in marks.select("epoch").distinct().collect())
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest snapshot committed before ``before`` (any when None)."""
+        epochs = [e for e in self.committed_epochs() if before is None or e < before]
+        if not epochs:
+            return None
+        return self.spark.read.parquet(f"{self.path}/data/epoch={epochs[-1]}")
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/data/epoch={epoch}")
+        self.spark.createDataFrame([(epoch, )], "epoch long").withColumn(
+            "committed_at", F.localtimestamp()
+        ).write.mode("overwrite").parquet(f"{self.path}/_commits/epoch={epoch}")
