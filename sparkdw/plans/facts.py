@@ -135,14 +135,22 @@ def pair_open_close(events: DataFrame, keys: list[str], ts: str, action: str,
                     out: str = "removed_ts") -> DataFrame:
     """Give each opening event the first strictly later closing event of its key (J3).
 
-    One range-framed window per key; several openings before one close all
-    take it, and a close with no earlier opening yields nothing.
+    Repeated events collapse first (an aggregate, so copies are removed on
+    the map side); the pairing is one range-framed window per key over the
+    distinct event times, and the answer is joined back to every opening
+    row, repeats included.  Several openings before one close all take it,
+    and a close with no earlier opening yields nothing.
     """
+    distinct = events.groupBy(*keys, ts).agg(
+        F.max((F.col(action) == close_value).cast("int")).alias("_closes"),
+        F.max((F.col(action) == open_value).cast("int")).alias("_opens"))
     t_us = F.unix_micros(F.col(ts).cast("timestamp"))
     w = Window.partitionBy(*keys).orderBy(t_us).rangeBetween(1, Window.unboundedFollowing)
-    paired = events.withColumn(
-        out, F.min(F.when(F.col(action) == close_value, F.col(ts))).over(w))
-    return paired.filter(F.col(action) == open_value)
+    answers = distinct.withColumn(
+        out, F.min(F.when(F.col("_closes") == 1, F.col(ts))).over(w)
+    ).filter(F.col("_opens") == 1).select(*keys, ts, out)
+    opens = events.filter(F.col(action) == open_value)
+    return opens.join(answers, [*keys, ts], "left")
 
 
 def watch_intervals(spark: SparkSession, feed_dir: str) -> DataFrame:

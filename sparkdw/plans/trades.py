@@ -34,12 +34,14 @@ MARKET_TYPES = ("TMB", "TMS")
 def history_milestones(history: DataFrame) -> DataFrame:
     """Per trade: latest SBMT, PNDG and closing (CMPT/CNCL) rows, first time, row count.
 
-    Exact repeated rows collapse first; both aggregations run on one hash
-    partitioning by trade id.
+    Exact repeated rows collapse first, in an aggregate whose map-side
+    partial step removes copies before the shuffle (a trade whose history
+    is mostly copies costs no more than its distinct rows); the per-trade
+    aggregate then runs over distinct rows only.
     """
     st = F.col("th_st_id")
-    distinct_rows = (history.select("th_t_id", "th_dts", "th_st_id")
-                     .repartition("th_t_id").distinct())
+    distinct_rows = history.groupBy("th_t_id", "th_dts", "th_st_id").agg(
+        F.count(F.lit(1)).alias("_copies"))
     return distinct_rows.groupBy(F.col("th_t_id").alias("t_id")).agg(
         F.max(F.when(st == "SBMT", F.col("th_dts"))).alias("_sbmt_ts"),
         F.max(F.when(st == "PNDG", F.col("th_dts"))).alias("_pndg_ts"),
