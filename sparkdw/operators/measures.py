@@ -71,24 +71,25 @@ def rolling_extremes(
 ) -> DataFrame:
     """Highest high and lowest low over ``(d - days, d]`` with their dates (W5, W6).
 
-    Ties take the earliest date.  One range-framed window per key ordered by
-    the day number; a key's history is one row per trading day, so the group
-    is bounded by the calendar, not by feed volume.
+    Ties take the earliest date.  The window runs over one row per key and
+    day (repeated rows collapse first in an aggregate), so a key's history
+    is bounded by the calendar, not by feed volume; the result is joined
+    back to every input row.
     """
+    per_day = df.groupBy(key, day).agg(F.max(high).alias("_h"), F.min(low).alias("_l"))
     dnum = F.unix_date(F.col(day))
     w = (Window.partitionBy(key).orderBy(dnum)
          .rangeBetween(-(days - 1), 0))
-    hi = F.max(F.struct(F.col(high).alias("v"), (-dnum).alias("d"))).over(w)
-    lo = F.min(F.struct(F.col(low).alias("v"), dnum.alias("d"))).over(w)
-    return (
-        df.withColumn("_hi", hi)
-        .withColumn("_lo", lo)
-        .withColumn(f"{prefix}high_52", F.col("_hi.v"))
-        .withColumn(f"{prefix}high_52_date", F.date_from_unix_date(-F.col("_hi.d")))
-        .withColumn(f"{prefix}low_52", F.col("_lo.v"))
-        .withColumn(f"{prefix}low_52_date", F.date_from_unix_date(F.col("_lo.d")))
-        .drop("_hi", "_lo")
+    hi = F.max(F.struct(F.col("_h").alias("v"), (-dnum).alias("d"))).over(w)
+    lo = F.min(F.struct(F.col("_l").alias("v"), dnum.alias("d"))).over(w)
+    ext = per_day.select(
+        key, day,
+        hi.getField("v").alias(f"{prefix}high_52"),
+        F.date_from_unix_date(-hi.getField("d")).alias(f"{prefix}high_52_date"),
+        lo.getField("v").alias(f"{prefix}low_52"),
+        F.date_from_unix_date(lo.getField("d")).alias(f"{prefix}low_52_date"),
     )
+    return df.join(ext, [key, day], "left")
 
 
 def quarter_index(year: Column, quarter: Column) -> Column:

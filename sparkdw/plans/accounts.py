@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small, forward_asof_join
 from ..operators.quality import conform, not_null
-from ..operators.scd import (
-    assign_surrogate_keys, cascade_to_children, close_versions, fill_forward,
-)
+from ..operators.scd import assign_surrogate_keys, cascade_to_children, replay_versions
 from ..sources.actions import ACCOUNT_EVENTS, flatten_actions
 from ..sources.tables import last_batch, read_feed
 from .common import Loaded
@@ -68,14 +66,15 @@ def account_events(actions: DataFrame, batch_id: int, owners: DataFrame) -> Data
     return direct.unionByName(cascade).withColumn("_seed", F.lit(False))
 
 
-def replay_accounts(events: DataFrame) -> DataFrame:
+def replay_accounts(events: DataFrame, max_group: int | None = None) -> DataFrame:
     """Patch replay per account: every event row becomes a version (W2)."""
-    df = fill_forward(events, KEYS, ORDER, ["AccountDesc", "TaxStatus"], clear_value="")
-    df = fill_forward(df, KEYS, ORDER, ["_status", "BrokerID"], clear_value=None)
-    df = df.withColumn("Status", F.col("_status"))
-    df = df.withColumn("EffectiveDate", F.to_date("action_ts"))
-    df = close_versions(df, KEYS, ORDER)
-    return df.withColumn("TaxStatus", F.col("TaxStatus").try_cast("int"))
+    df = events.withColumn("EffectiveDate", F.to_date("action_ts"))
+    kw = {} if max_group is None else {"max_group": max_group}
+    df = replay_versions(df, KEYS, ORDER, "EffectiveDate",
+                         clear_attrs=["AccountDesc", "TaxStatus"],
+                         keep_attrs=["_status", "BrokerID"], **kw)
+    return df.withColumn("Status", F.col("_status")) \
+        .withColumn("TaxStatus", F.col("TaxStatus").try_cast("int")).drop("_pos", "_flag")
 
 
 def _broker_keys(df: DataFrame, brokers: DataFrame) -> DataFrame:

@@ -10,15 +10,13 @@ only that customer's new actions are replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import format_phone, marketing_nameplate, match_key
 from ..operators.joins import broadcast_if_small
 from ..operators.quality import conform, counters, max_width, messages
-from ..operators.scd import (
-    assign_surrogate_keys, close_versions, fill_forward, sequence_number, sticky_flag,
-)
+from ..operators.scd import assign_surrogate_keys, replay_versions
 from ..sources.actions import customer_rows
 from ..sources.tables import batch_date, last_batch, read_feed
 from .common import Loaded
@@ -75,19 +73,22 @@ def _typed(df: DataFrame) -> DataFrame:
     })
 
 
-def replay(patches: DataFrame) -> DataFrame:
+def replay(patches: DataFrame, max_group: int | None = None) -> DataFrame:
     """Patch replay per customer; returns every patch row as a version."""
-    attrs = [name for name, _ in TEXT_ATTRS]
-    df = fill_forward(patches, KEYS, ORDER, attrs, clear_value="")
-    df = fill_forward(df, KEYS, ORDER, KEEP_ATTRS, clear_value=None)
-    inactive = sticky_flag(KEYS, ORDER, (F.col("action_type") == "INACT")
-                           | (F.col("_seed") & (F.col("action_type") == "INACTIVE")))
-    df = df.withColumn("Status", F.when(inactive, F.lit("INACTIVE")).otherwise(F.lit("ACTIVE")))
+    inactive = (F.col("action_type") == "INACT") | (
+        F.col("_seed") & (F.col("action_type") == "INACTIVE"))
+    df = patches.withColumn("EffectiveDate", F.to_date("action_ts"))
+    kw = {} if max_group is None else {"max_group": max_group}
+    df = replay_versions(df, KEYS, ORDER, "EffectiveDate",
+                         clear_attrs=[name for name, _ in TEXT_ATTRS], keep_attrs=KEEP_ATTRS,
+                         flag=inactive, **kw)
+    df = df.withColumn("Status", F.when(F.col("_flag"), F.lit("INACTIVE"))
+                       .otherwise(F.lit("ACTIVE")))
     # a seeded customer continues from its current version's Seq
-    base = F.max("_seed_seq").over(Window.partitionBy(*KEYS))
-    df = df.withColumn("Seq", (sequence_number(KEYS, ORDER) + base).cast("int"))
-    df = df.withColumn("EffectiveDate", F.to_date("action_ts"))
-    df = close_versions(df, KEYS, ORDER)
+    base = patches.groupBy(*KEYS).agg(F.max("_seed_seq").alias("_base"))
+    df = df.join(base, list(KEYS), "left") \
+        .withColumn("Seq", (F.col("_pos") + F.col("_base")).cast("int")) \
+        .drop("_base", "_pos", "_flag")
     return _typed(df)
 
 

@@ -210,22 +210,25 @@ def watch_counters(watches: DataFrame) -> DataFrame:
     """WH_RECORDS and WH_ACTIVE per batch.
 
     A placement is active at the end of batch N when it arrived by N and
-    no later removal of its customer and symbol arrived by N.  Each
-    placement carries the first batch that brings such a removal and is
-    counted for every batch from its own up to the one before that (an
-    explode over at most the number of batches, no cross join).
+    no later removal of its customer and symbol arrived by N.  Repeated
+    events collapse first (with their count); each distinct placement
+    carries the first batch that brings such a removal and is counted for
+    every batch from its own up to the one before that (an explode over at
+    most the number of batches, no cross join).
     """
+    keys = ["w_c_id", "w_s_symb"]
     t_us = F.unix_micros(F.col("w_dts").cast("timestamp"))
-    w = Window.partitionBy("w_c_id", "w_s_symb").orderBy(t_us) \
-        .rangeBetween(1, Window.unboundedFollowing)
     last_b = watches.agg(F.max("batch_id")).first()[0]
-    acts = watches.withColumn(
+    events = watches.groupBy(*keys, "w_dts", "w_action", "batch_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(t_us).rangeBetween(1, Window.unboundedFollowing)
+    acts = events.withColumn(
         "_rm", F.min(F.when(F.col("w_action") == "CNCL", F.col("batch_id"))).over(w)
     ).filter(F.col("w_action") == "ACTV")
     upto = F.least(F.coalesce(F.col("_rm") - 1, F.lit(last_b)), F.lit(last_b))
     active = acts.filter(upto >= F.col("batch_id")).select(
-        F.explode(F.sequence(F.col("batch_id"), upto)).alias("batch_id")
-    ).groupBy("batch_id").agg(F.count(F.lit(1)).alias("WH_ACTIVE"))
+        F.explode(F.sequence(F.col("batch_id"), upto)).alias("batch_id"), "_n"
+    ).groupBy("batch_id").agg(F.sum("_n").alias("WH_ACTIVE"))
     records = watches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("WH_RECORDS"))
     per = records.join(active, "batch_id", "left")
     return counters(per, "FactWatches", ["WH_RECORDS", "WH_ACTIVE"])
