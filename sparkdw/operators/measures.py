@@ -73,8 +73,8 @@ def rolling_extremes(
 
     Ties take the earliest date.  The window runs over one row per key and
     day (repeated rows collapse first in an aggregate), so a key's history
-    is bounded by the calendar, not by feed volume; the result is joined
-    back to every input row.
+    is bounded by the calendar, not by feed volume, and a frame holds at
+    most ``days`` rows; the result is joined back to every input row.
     """
     per_day = df.groupBy(key, day).agg(F.max(high).alias("_h"), F.min(low).alias("_l"))
     dnum = F.unix_date(F.col(day))
