@@ -36,7 +36,7 @@ def decode_codes(
     name_col: str,
     out: str,
 ) -> DataFrame:
-    """Left lookup of a code's name in a (small, fixed) code list (J1)."""
+    """Left lookup of a code's name in a (small, fixed) code list."""
     lookup = codes.select(F.col(code_col).alias("_code"), F.col(name_col).alias(out))
     return df.join(F.broadcast(lookup), F.col(on) == F.col("_code"), "left").drop("_code")
 
@@ -54,7 +54,7 @@ def point_in_time_join(
     prefix: str = "_d_",
     broadcast: bool = True,
 ) -> DataFrame:
-    """Attach the dimension version in force on ``day`` (J4).
+    """Attach the dimension version in force on ``day``.
 
     Validity is half open: ``EffectiveDate <= day < EndDate``, so zero-length
     same-day versions never match.  Equi-join on the key with the range as
@@ -89,7 +89,7 @@ def current_version_join(
     prefix: str = "_d_",
     how: str = "left",
 ) -> DataFrame:
-    """Lookup against the current version of each key (J6)."""
+    """Lookup against the current version of each key."""
     side = dim.filter(F.col(current)).select(
         F.col(dim_key).alias(f"{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in cols]
     )
@@ -108,7 +108,7 @@ def forward_asof_join(
     out: str,
     row_id: Sequence[str],
 ) -> DataFrame:
-    """First right row, per key, whose bound is on or after the left bound (J7).
+    """First right row, per key, whose bound is on or after the left bound.
 
     Among right rows with ``right_bound >= left_bound`` the smallest bound
     wins, ties to the smaller ``right_value``.  Reduced with ``min_by`` in
@@ -128,7 +128,7 @@ def forward_asof_join(
 
 
 def exists_flag(df: DataFrame, other: DataFrame, on: Sequence[str], out: str) -> DataFrame:
-    """Semi-join as a boolean column (J11): true if any row of ``other`` matches."""
+    """Semi-join as a boolean column: true if any row of ``other`` matches."""
     keys = other.select(*on).distinct().withColumn(out, F.lit(True))
     return df.join(keys, list(on), "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
@@ -140,7 +140,7 @@ def match_enrich(
     pick_order: str,
     cols: Sequence[str],
 ) -> DataFrame:
-    """Copy columns from the best matching source row onto dimension rows (J10).
+    """Copy columns from the best matching source row onto dimension rows.
 
     The source is reduced to one row per match key first (lowest
     ``pick_order`` wins), so duplicate keys never fan the dimension out.

@@ -24,7 +24,7 @@ def daily_totals(
     total: str = "total",
     count: str | None = "n_txns",
 ) -> DataFrame:
-    """Exact decimal sum of ``amount`` per key and calendar day of ``ts`` (A1)."""
+    """Exact decimal sum of ``amount`` per key and calendar day of ``ts``."""
     aggs = [F.sum(amount).alias(total)]
     if count:
         aggs.append(F.count(F.lit(1)).alias(count))
@@ -39,7 +39,7 @@ def running_balance(
     out: str = "balance",
     opening: Column | None = None,
 ) -> DataFrame:
-    """Prefix sum of ``amount`` per key in ``order`` (W4), plus an optional opening."""
+    """Prefix sum of ``amount`` per key in ``order``, plus an optional opening."""
     w = (Window.partitionBy(*keys).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, 0))
     running = F.sum(F.col(amount)).over(w)
@@ -49,7 +49,7 @@ def running_balance(
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Top-1 row per key by ``order`` descending (O2), as an aggregate.
+    """Top-1 row per key by ``order`` descending, as an aggregate.
 
     ``max_by`` over a struct keeps the map-side partial aggregation, so a hot
     key is reduced before the shuffle instead of being sorted in one task.
@@ -69,7 +69,7 @@ def rolling_extremes(
     days: int = 365,
     prefix: str = "",
 ) -> DataFrame:
-    """Highest high and lowest low over ``(d - days, d]`` with their dates (W5, W6).
+    """Highest high and lowest low over ``(d - days, d]`` with their dates.
 
     Ties take the earliest date.  The window runs over one row per key and
     day (repeated rows collapse first in an aggregate), so a key's history
@@ -110,7 +110,7 @@ def trailing_quarters_sum(
     out: str = "trailing",
     out_count: str = "n_quarters",
 ) -> DataFrame:
-    """Sum of ``value`` over the ``n`` quarters before each target quarter (A4).
+    """Sum of ``value`` over the ``n`` quarters before each target quarter.
 
     Filings are first reduced to one row per key and quarter, then each
     quarter's sum is sent to the ``n`` quarters it counts for.  The result

@@ -59,7 +59,7 @@ def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def conform(df: DataFrame, rules: Sequence[tuple[str, Column]], out: str = "rules"):
-    """Split ``df`` into (valid rows, rejects with a ``rules`` array) (S9).
+    """Split ``df`` into (valid rows, rejects with a ``rules`` array).
 
     The rule array is computed once; both outputs are filters of the same
     projection, so a cached or checkpointed input is scanned once per use.
@@ -120,7 +120,7 @@ def empty_messages(spark) -> DataFrame:
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL by column name, filling missing columns with NULL (U1)."""
+    """UNION ALL by column name, filling missing columns with NULL."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

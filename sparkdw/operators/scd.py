@@ -37,7 +37,7 @@ def close_versions(
     end: str = "EndDate",
     current: str = "IsCurrent",
 ) -> DataFrame:
-    """Each version ends where the next one of its key starts (W1).
+    """Each version ends where the next one of its key starts.
 
     The last version is current and open-ended (9999-12-31).  Zero-length
     versions (several changes on one day) are kept.
@@ -66,7 +66,7 @@ def fill_forward(
     attrs: Sequence[str],
     clear_value: str | None = "",
 ) -> DataFrame:
-    """Apply sparse patches in order (W2).
+    """Apply sparse patches in order.
 
     Each attribute takes the latest non-NULL value among the row and all
     earlier rows of its key; NULL means "absent, keep", and ``clear_value``
@@ -100,7 +100,7 @@ def assign_surrogate_keys(
     start: int | Column = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Dense integer keys from ``start`` in the total order ``order`` (W7).
+    """Dense integer keys from ``start`` in the total order ``order``.
 
     No single-partition sort: rows are range-partitioned on the order,
     sorted within partitions and tagged with their in-partition position;
@@ -147,7 +147,7 @@ def cascade_to_children(
     event_order: Sequence[str],
     open_order: Sequence[str],
 ) -> DataFrame:
-    """Copy each parent event to every child opened before it (W3).
+    """Copy each parent event to every child opened before it.
 
     ``parent_events`` carries ``parent_key`` plus the ordering columns
     ``event_order``; ``child_openings`` carries ``parent_key``,
@@ -192,7 +192,7 @@ def replay_versions(
     max_group: int = MAX_GROUP_ROWS,
     chunks: int | None = None,
 ) -> DataFrame:
-    """Replay patches per key into versions (W1, W2).
+    """Replay patches per key into versions.
 
     Adds, per row: each of ``clear_attrs`` and ``keep_attrs`` filled with the
     latest non-NULL value so far (``clear_attrs``: empty text then means

@@ -18,7 +18,7 @@ from ..sources.actions import ACCOUNT_EVENTS, flatten_actions
 from ..sources.tables import last_batch, read_feed
 from .common import Loaded
 from .customers import customer_dimensions, customer_versions_full, with_customer_keys
-from .reference import load_dim_broker
+from .code_tables import load_dim_broker
 
 ORDER = ("batch_id", "action_ts", "action_seq")
 KEYS = ("AccountID",)
@@ -40,7 +40,7 @@ def account_owners(actions: DataFrame) -> DataFrame:
 
 
 def account_events(actions: DataFrame, batch_id: int, owners: DataFrame) -> DataFrame:
-    """One patch row per account event of one batch, cascade included (W3)."""
+    """One patch row per account event of one batch, cascade included."""
     batch = actions.filter(F.col("batch_id") == batch_id)
     flat = flatten_actions(batch).filter(
         F.col("action_type").isin(*ACCOUNT_EVENTS) & F.col("ca_id").isNotNull())
@@ -67,7 +67,7 @@ def account_events(actions: DataFrame, batch_id: int, owners: DataFrame) -> Data
 
 
 def replay_accounts(events: DataFrame, max_group: int | None = None) -> DataFrame:
-    """Patch replay per account: every event row becomes a version (W2)."""
+    """Patch replay per account: every event row becomes a version."""
     df = events.withColumn("EffectiveDate", F.to_date("action_ts"))
     kw = {} if max_group is None else {"max_group": max_group}
     df = replay_versions(df, KEYS, ORDER, "EffectiveDate",
@@ -94,7 +94,7 @@ def build_dim_account(actions: DataFrame, customers: DataFrame, brokers: DataFra
 
     ``customers`` are keyed customer versions (CustomerID, EndDate,
     SK_CustomerID).  A version's customer is the owner's version with the
-    smallest EndDate on or after the account version's EndDate (J7).
+    smallest EndDate on or after the account version's EndDate.
     """
     owners = account_owners(actions.filter(F.col("batch_id") <= batch_id))
     versions = replay_accounts(account_events(actions, batch_id, owners))
@@ -127,7 +127,7 @@ def load_dim_account(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
                         customers_after: DataFrame, brokers: DataFrame) -> DataFrame:
-    """DimAccount (with helper columns) after one more batch (I7).
+    """DimAccount (with helper columns) after one more batch.
 
     Touched accounts are replayed from their current version; new versions
     take the owner's current customer key and keys from ``max + 1``.
@@ -186,7 +186,7 @@ def update_dim_account(spark: SparkSession, feed_dir: str, batch_id: int | None
     return account_dimension_after(spark, feed_dir, n).select(*DIM_ACCOUNT_COLUMNS)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- SQL statements for DuckDB
 
 LOAD_DIM_ACCOUNT_SQL = """
 WITH ca AS (

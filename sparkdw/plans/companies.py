@@ -109,7 +109,7 @@ def resolve_company(
     ref: str = "CoNameOrCIK",
     day: Column | None = None,
 ) -> DataFrame:
-    """Company version in force on ``day`` for each record's id-or-name reference (J5).
+    """Company version in force on ``day`` for each record's id-or-name reference.
 
     An all-digit reference matches CompanyID as a number, anything else
     matches Name ignoring case.  Both kinds go through one equi-join on a
@@ -288,7 +288,7 @@ def audit_finwire_counters(spark: SparkSession, feed_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- SQL statements for DuckDB
 
 
 _COMPANY_VERSIONS_CTE = f"""

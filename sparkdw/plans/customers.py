@@ -177,7 +177,7 @@ def prospect_marketing(prospects: DataFrame) -> DataFrame:
 
 
 def enrich_current(versions: DataFrame, prospects: DataFrame) -> DataFrame:
-    """Marketing data from a matching prospect onto current versions only (J10)."""
+    """Marketing data from a matching prospect onto current versions only."""
     best = broadcast_if_small(prospect_marketing(prospects))
     cur = versions.withColumn("_mk", F.when(F.col("IsCurrent"), customer_match_key()))
     return cur.join(best, "_mk", "left").drop("_mk")
@@ -363,7 +363,7 @@ def _seeds(current: DataFrame) -> DataFrame:
 
 
 def apply_customer_batch(dim: DataFrame, actions: DataFrame, batch_id: int) -> DataFrame:
-    """The customer dimension (core columns, with Seq) after one more batch (I6).
+    """The customer dimension (core columns, with Seq) after one more batch.
 
     Only customers touched by the batch are replayed, seeded with their
     current version; their previous current version is closed on the new
@@ -414,7 +414,7 @@ def update_dim_customer(spark: SparkSession, feed_dir: str, batch_id: int | None
     return customer_dimension_after(spark, feed_dir, n).select(*DIM_CUSTOMER_CORE)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- SQL statements for DuckDB
 
 _TEXT_SQL = ",\n    ".join(
     f"NULLIF(last_value({n} IGNORE NULLS) OVER w, '') AS {n}" for n, _ in TEXT_ATTRS)

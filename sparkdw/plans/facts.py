@@ -29,7 +29,7 @@ CASH_COLUMNS = ("SK_CustomerID", "SK_AccountID", "SK_DateID", "Cash", "BatchID")
 
 def build_fact_cash_balances(cash: DataFrame, accounts: DataFrame, batch_id: int = 1,
                              opening: DataFrame | None = None) -> Loaded:
-    """Balances per account and day with the account version in force (L16).
+    """Balances per account and day with the account version in force.
 
     Balances run by account id over every row, so a new account version
     does not restart them; days without a version in force are rejects but
@@ -72,7 +72,7 @@ HOLDING_COLUMNS = (
 
 
 def build_fact_holdings(holdings: DataFrame, trades: DataFrame, batch_id: int = 1) -> Loaded:
-    """Holding changes with keys, close date and time and price of the opening trade (L17)."""
+    """Holding changes with keys, close date and time and price of the opening trade."""
     t = trades.select(
         F.col("TradeID").alias("_tid"), "SK_CustomerID", "SK_AccountID", "SK_SecurityID",
         "SK_CompanyID", F.col("SK_CloseDateID").alias("SK_DateID"),
@@ -133,7 +133,7 @@ FROM j GROUP BY 1, 2"""
 def pair_open_close(events: DataFrame, keys: list[str], ts: str, action: str,
                     open_value: str = "ACTV", close_value: str = "CNCL",
                     out: str = "removed_ts") -> DataFrame:
-    """Give each opening event the first strictly later closing event of its key (J3).
+    """Give each opening event the first strictly later closing event of its key.
 
     Repeated events collapse first (an aggregate, so copies are removed on
     the map side); the pairing is one range-framed window per key over the
@@ -173,7 +173,7 @@ WATCH_COLUMNS = ("SK_CustomerID", "SK_SecurityID", "SK_DateID_DatePlaced",
 
 def build_fact_watches(watches: DataFrame, customers: DataFrame, securities: DataFrame,
                        batch_id: int = 1) -> Loaded:
-    """One row per placement, keys as of the placement date (L18)."""
+    """One row per placement, keys as of the placement date."""
     w = pair_open_close(watches, ["w_c_id", "w_s_symb"], "w_dts", "w_action")
     w = w.withColumn("_placed", F.to_date("w_dts"))
     w = point_in_time_join(w, customers, "w_c_id", "CustomerID", "_placed",

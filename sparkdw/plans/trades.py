@@ -57,7 +57,7 @@ def create_ts(trade_type: Column) -> Column:
 
 
 def collapse_milestones(trades: DataFrame, history: DataFrame) -> DataFrame:
-    """Trades (one row each) joined to their milestones; no history, no row (J2, A2)."""
+    """Trades (one row each) joined to their milestones; no history, no row."""
     m = history_milestones(history)
     return trades.join(m, "t_id", "inner").select(
         trades["*"], create_ts(F.col("t_tt_id")).alias("create_ts"),

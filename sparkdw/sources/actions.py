@@ -48,7 +48,7 @@ ACCOUNT_EVENTS = ("NEW", "ADDACCT", "UPDACCT", "CLOSEACCT")
 
 
 def flatten_actions(actions: DataFrame) -> DataFrame:
-    """One row per action and account element (S6).
+    """One row per action and account element.
 
     An action with a NULL or empty account list gives one row with NULL
     account columns (``explode_outer``).

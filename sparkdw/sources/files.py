@@ -22,7 +22,7 @@ from .actions import flatten_actions
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
                    sep: str = "|") -> DataFrame:
-    """Headerless delimited feed (S1); only an empty field is NULL."""
+    """Headerless delimited feed; only an empty field is NULL."""
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", "false")
             .option("nullValue", "").option("emptyValue", "")
@@ -33,7 +33,7 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Headerless comma-separated feed (S2), e.g. HR and prospect files."""
+    """Headerless comma-separated feed, e.g. HR and prospect files."""
     return scan_delimited(spark, path, schema, sep=",")
 
 
@@ -49,7 +49,7 @@ AUDIT_FILE_SCHEMA = T.StructType([
 
 def scan_csv_glob(spark: SparkSession, folder: str, pattern: str,
                   schema: T.StructType = AUDIT_FILE_SCHEMA) -> DataFrame:
-    """All files of a folder tree matching ``pattern``, each with a header row (S3).
+    """All files of a folder tree matching ``pattern``, each with a header row.
 
     Header names may carry stray spaces; the declared schema is applied by
     position, so they do not matter.  Values are trimmed.
@@ -64,7 +64,7 @@ def scan_csv_glob(spark: SparkSession, folder: str, pattern: str,
 
 def scan_fixed_width(spark: SparkSession, folder: str,
                      pattern: str = "FINWIRE[0-9][0-9][0-9][0-9]Q[1-4]") -> DataFrame:
-    """Quarterly fixed-width files as (rec_id, src_file, line) rows (S4).
+    """Quarterly fixed-width files as (rec_id, src_file, line) rows.
 
     Audit files beside them are skipped by the glob.  ``rec_id`` increases
     with the file name (year, quarter) and then with the position of the
@@ -124,7 +124,7 @@ ACTION_XML_SCHEMA = T.StructType([
 
 def scan_xml_actions(spark: SparkSession, path: str, batch_id: int,
                      row_tag: str = "TPCDI:Action") -> DataFrame:
-    """The XML customer action log in the action-table layout (S6).
+    """The XML customer action log in the action-table layout.
 
     Leaves are read as text so an empty element stays ``""`` (clear) and a
     missing one stays NULL (keep).  ``action_seq`` is the document position.
@@ -195,7 +195,7 @@ def cdc_schema(schema: T.StructType) -> T.StructType:
 
 
 def scan_cdc(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """A change-data-capture feed (S7): each row is an insert; CDC_DSN orders them."""
+    """A change-data-capture feed: each row is an insert; CDC_DSN orders them."""
     return scan_delimited(spark, path, cdc_schema(schema)).withColumn(
         "batch_id", F.lit(batch_id))
 
@@ -204,7 +204,7 @@ def scan_cdc(spark: SparkSession, path: str, schema: T.StructType, batch_id: int
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int,
                 snapshot: bool = False) -> str:
-    """Write one batch of a warehouse table idempotently (S8).
+    """Write one batch of a warehouse table idempotently.
 
     Append-only tables replace their own ``BatchID`` partition; mutable
     tables (``snapshot=True``) write the whole table as the snapshot of the

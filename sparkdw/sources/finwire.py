@@ -96,14 +96,14 @@ def _field(line: Column, start: int, width: int, typ: str) -> Column:
 
 
 def slice_records(lines: DataFrame, layout, keep=("rec_id", "src_file")) -> DataFrame:
-    """Cut one record type's fields out of already-selected lines (S4)."""
+    """Cut one record type's fields out of already-selected lines."""
     line = clean_line(F.col("line"))
     fields = [_field(line, s, w, t).alias(n) for n, s, w, t in layout if n != "RecType"]
     return lines.select(*keep, *fields)
 
 
 def split_record_types(lines: DataFrame) -> dict[str, DataFrame]:
-    """Route lines to their layouts by record type (S5).
+    """Route lines to their layouts by record type.
 
     The caller should persist or land ``lines`` when all three projections
     are used, so the feed is scanned once.

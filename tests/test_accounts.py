@@ -1,7 +1,7 @@
 import pytest
 
 from sparkdw.plans import accounts as ac
-from sparkdw.plans import reference as rf
+from sparkdw.plans import code_tables as rf
 from tests.conftest import assert_same_rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from sparkdw.functions import scalars as S
 from sparkdw.plans import accounts, customers, market, trades
-from sparkdw.plans.reference import build_dim_broker
+from sparkdw.plans.code_tables import build_dim_broker
 
 PHONE = "struct<c_ctry_code:string,c_area_code:string,c_local:string,c_ext:string>"
 ACTION_SCHEMA = (
