@@ -111,8 +111,30 @@ def parse_compact_date(c: Column) -> Column:
 
 
 def parse_compact_timestamp(c: Column) -> Column:
-    """yyyyMMdd-HHmmss text to a zoneless timestamp; invalid gives NULL."""
-    return F.try_to_timestamp(F.trim(c), F.lit("yyyyMMdd-HHmmss")).cast("timestamp_ntz")
+    """yyyyMMdd-HHmmss text to a zoneless timestamp; invalid gives NULL.
+
+    Built from its parts, so no session time zone is involved.
+    """
+    t = F.trim(c)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    return F.when(t.rlike(r"^[0-9]{8}-[0-9]{6}$"), F.try_make_timestamp_ntz(
+        part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+        part(14, 2).cast("decimal(16,6)")))
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp, for range frames.
+
+    Computed from calendar fields, so it does not depend on the session
+    time zone.
+    """
+    seconds = (F.unix_date(F.to_date(ts)).cast("decimal(20,6)") * 86400
+               + F.hour(ts) * 3600 + F.minute(ts) * 60
+               + F.extract(F.lit("SECOND"), ts))
+    return (seconds * 1000000).cast("long")
 
 
 def split_timestamp(ts: Column) -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.scalars import ntz_micros
 from ..operators.joins import point_in_time_join
 from ..operators.quality import conform, counters, not_null
 from ..sources.tables import date_key, read_feed
@@ -144,7 +145,7 @@ def pair_open_close(events: DataFrame, keys: list[str], ts: str, action: str,
     distinct = events.groupBy(*keys, ts).agg(
         F.max((F.col(action) == close_value).cast("int")).alias("_closes"),
         F.max((F.col(action) == open_value).cast("int")).alias("_opens"))
-    t_us = F.unix_micros(F.col(ts).cast("timestamp"))
+    t_us = ntz_micros(F.col(ts))
     w = Window.partitionBy(*keys).orderBy(t_us).rangeBetween(1, Window.unboundedFollowing)
     answers = distinct.withColumn(
         out, F.min(F.when(F.col("_closes") == 1, F.col(ts))).over(w)
@@ -217,7 +218,7 @@ def watch_counters(watches: DataFrame) -> DataFrame:
     most the number of batches, no cross join).
     """
     keys = ["w_c_id", "w_s_symb"]
-    t_us = F.unix_micros(F.col("w_dts").cast("timestamp"))
+    t_us = ntz_micros(F.col("w_dts"))
     last_b = watches.agg(F.max("batch_id")).first()[0]
     events = watches.groupBy(*keys, "w_dts", "w_action", "batch_id").agg(
         F.count(F.lit(1)).alias("_n"))
