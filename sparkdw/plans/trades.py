@@ -8,17 +8,17 @@ milestone, and the join to the trades reuses that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import parse_flag
 from ..operators.joins import broadcast_if_small, exists_flag, point_in_time_join
 from ..operators.quality import broken_rules, conform, messages, not_null
 from ..sources.finwire import finwire_records
-from ..sources.tables import date_key, last_batch, read_feed, time_key
-from .accounts import account_dimension_after, account_owners, dim_account
+from ..sources.tables import date_key, read_feed, time_key
+from .accounts import account_owners, dim_account
 from .common import Loaded, codes, decode
-from .companies import dim_security, load_dim_company
+from .companies import dim_security
 from .customers import customer_versions_full
 
 DIM_TRADE_COLUMNS = (
