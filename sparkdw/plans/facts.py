@@ -296,3 +296,41 @@ JOIN sec s ON s.Symbol = p.w_s_symb AND s.EffectiveDate <= p.placed AND p.placed
 
 
 LOAD_FACT_WATCHES_SQL = _watch_fact_sql()
+
+
+def latest_close(daily: DataFrame) -> DataFrame:
+    """(dm_s_symb, close_date, close): each symbol's last close, as an aggregate."""
+    return daily.groupBy("dm_s_symb").agg(
+        F.max_by(F.struct(F.col("dm_date").alias("close_date"),
+                          F.col("dm_close").alias("close")), F.col("dm_date")).alias("_c")
+    ).select("dm_s_symb", "_c.close_date", "_c.close")
+
+
+def account_market_value(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each account's holdings valued at the latest close of every symbol held.
+
+    Positions are the latest quantity per account and symbol; a symbol without
+    any price adds nothing to the value and is counted in ``n_unpriced``.
+    Both inputs are per-key aggregates, so the join is one row per position.
+    """
+    positions = current_positions(spark, feed_dir)
+    closes = latest_close(read_feed(spark, feed_dir, "daily_market"))
+    j = positions.join(closes.withColumnRenamed("dm_s_symb", "t_s_symb"), "t_s_symb", "left")
+    return j.groupBy("t_ca_id").agg(
+        F.count(F.lit(1)).alias("n_positions"),
+        F.count_if(F.col("close").isNull()).alias("n_unpriced"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("close")), F.lit(0))
+        .cast("decimal(29,2)").alias("market_value"),
+        F.max("close_date").alias("priced_as_of"),
+    )
+
+
+ACCOUNT_MARKET_VALUE_SQL = f"""
+WITH pos AS ({CURRENT_POSITIONS_SQL}),
+cl AS (SELECT dm_s_symb, max(dm_date) AS close_date, arg_max(dm_close, dm_date) AS close
+       FROM daily_market GROUP BY 1)
+SELECT p.t_ca_id, count(*) AS n_positions, count_if(cl.close IS NULL) AS n_unpriced,
+  CAST(COALESCE(sum(p.quantity * cl.close), 0) AS DECIMAL(29,2)) AS market_value,
+  max(cl.close_date) AS priced_as_of
+FROM pos p LEFT JOIN cl ON cl.dm_s_symb = p.t_s_symb
+GROUP BY p.t_ca_id"""

@@ -313,3 +313,24 @@ SELECT t.t_id, t.lookup_date, t.t_ca_id, own.CustomerID, cv.Seq, cv.Status
 FROM t LEFT JOIN own ON own.ca_id = t.t_ca_id
 LEFT JOIN cv ON cv.CustomerID = own.CustomerID AND cv.eff <= t.lookup_date
   AND t.lookup_date < cv.fin"""
+
+
+def broker_monthly_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per broker and month of completion: completed trades, distinct accounts,
+    traded value, commissions and fees, from DimTrade.
+
+    A trade counts as completed when it has a close date and a trade price.
+    One aggregate: the distinct-account count is split by Spark into a
+    partial aggregate on (broker, month, account) first, so a busy broker is
+    reduced on the map side.
+    """
+    t = load_dim_trade(spark, feed_dir).filter(
+        F.col("SK_CloseDateID").isNotNull() & F.col("TradePrice").isNotNull())
+    month = (F.col("SK_CloseDateID") / 100).cast("long")
+    return t.groupBy("SK_BrokerID", month.alias("close_month")).agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.count_distinct("SK_AccountID").alias("n_accounts"),
+        F.sum(F.col("TradePrice") * F.col("Quantity")).cast("decimal(30,2)").alias("trade_value"),
+        F.sum("Commission").cast("decimal(20,2)").alias("commission"),
+        F.sum("Fee").cast("decimal(20,2)").alias("fees"),
+    )

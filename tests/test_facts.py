@@ -9,6 +9,7 @@ MSG = ("MessageDateAndTime",)
 
 @pytest.mark.parametrize("job,sql,ignore", [
     (fa.current_positions, fa.CURRENT_POSITIONS_SQL, ()),
+    (fa.account_market_value, fa.ACCOUNT_MARKET_VALUE_SQL, ()),
     (fa.watch_intervals, fa.WATCH_INTERVALS_SQL, ()),
     (fa.audit_watch_counters, fa.AUDIT_WATCH_COUNTERS_SQL, ()),
     (fa.load_fact_cash_balances, fa.LOAD_FACT_CASH_BALANCES_SQL, ()),
