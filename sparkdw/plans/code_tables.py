@@ -7,7 +7,7 @@ whose job code marks a broker, one open version each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import conform, counters, max_width, not_null
@@ -104,8 +104,13 @@ DIM_BROKER_COLUMNS = (
 )
 
 
-def build_dim_broker(hr: DataFrame, batch_id: int = 1) -> Loaded:
-    """DimBroker: brokers (job code 314), blank text as NULL, one open version each."""
+def build_dim_broker(hr: DataFrame, batch_id: int = 1,
+                     effective: Column | None = None) -> Loaded:
+    """DimBroker: brokers (job code 314), blank text as NULL, one open version each.
+
+    ``effective`` (default: the first calendar day) is every broker's
+    EffectiveDate.
+    """
     def blank(c: str):
         return F.nullif(F.col(c), F.lit(""))
 
@@ -115,7 +120,8 @@ def build_dim_broker(hr: DataFrame, batch_id: int = 1) -> Loaded:
         blank("middle_initial").alias("MiddleInitial"), blank("branch").alias("Branch"),
         blank("office").alias("Office"), blank("phone").alias("Phone"),
         F.lit(True).alias("IsCurrent"), F.lit(batch_id).alias("BatchID"),
-        F.lit(FIRST_CALENDAR_DAY).alias("EffectiveDate"), F.lit(END_OF_TIME).alias("EndDate"),
+        (effective if effective is not None else F.lit(FIRST_CALENDAR_DAY)).alias("EffectiveDate"),
+        F.lit(END_OF_TIME).alias("EndDate"),
     )
     rules = [not_null("FirstName"), not_null("LastName"), max_width("FirstName", 50),
              max_width("LastName", 50), max_width("MiddleInitial", 1), max_width("Branch", 50),
@@ -125,8 +131,8 @@ def build_dim_broker(hr: DataFrame, batch_id: int = 1) -> Loaded:
     return Loaded(table, rejects)
 
 
-def dim_broker(spark: SparkSession, feed_dir: str) -> Loaded:
-    return build_dim_broker(read_feed(spark, feed_dir, "hr_employees"))
+def dim_broker(spark: SparkSession, feed_dir: str, effective: Column | None = None) -> Loaded:
+    return build_dim_broker(read_feed(spark, feed_dir, "hr_employees"), effective=effective)
 
 
 def load_dim_broker(spark: SparkSession, feed_dir: str) -> DataFrame:

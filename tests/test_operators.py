@@ -94,3 +94,10 @@ def test_balances_do_not_depend_on_partitioning(spark, rows, parts):
     for acct in {a for a, _, _ in data}:
         last_day = max(d for a, d, _ in data if a == acct).date()
         assert got[(acct, last_day)] == sum(c for a, _, c in data if a == acct)
+
+
+def test_attach_global_min(spark):
+    df = spark.createDataFrame([(1,), (2,)], "id int")
+    cal = spark.createDataFrame([(dt.date(1950, 1, 1),), (dt.date(2000, 1, 1),)], "DateValue date")
+    got = transforms.attach_global_min(df, cal, "DateValue", "EffectiveDate").collect()
+    assert [r.EffectiveDate for r in got] == [dt.date(1950, 1, 1)] * 2
