@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.tables import END_OF_TIME
 from .joins import broadcast_if_small
 
@@ -111,11 +112,10 @@ def assign_surrogate_keys(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = checkpointed(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_sk_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("_sk_mid"), _LOCAL_BITS)
     local = F.col("_sk_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
@@ -235,8 +235,8 @@ def _replay_segmented(df, keys, order, effective, clear_attrs, keep_attrs, chunk
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     attrs = [*clear_attrs, *keep_attrs]
     # contiguous chunks of the (key, order) sort: a hot key spans many chunks
-    cut = (df.repartitionByRange(n, *keys, *order)
-           .withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True))
+    cut = checkpointed(df.repartitionByRange(n, *keys, *order)
+                       .withColumn("_chunk", F.spark_partition_id()))
     lw = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c) for c in order])
     lrun = lw.rowsBetween(Window.unboundedPreceding, 0)
     local = cut.withColumns({

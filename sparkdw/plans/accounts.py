@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..operators.joins import broadcast_if_small, forward_asof_join
 from ..operators.quality import conform, not_null
 from ..operators.scd import assign_surrogate_keys, cascade_to_children, replay_versions
@@ -167,12 +168,12 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
 def account_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, DataFrame]:
     """DimAccount (with helper columns) after each batch 1..``batch_id``, checkpointed."""
     actions = read_feed(spark, feed_dir, "customer_actions")
-    brokers = load_dim_broker(spark, feed_dir).checkpoint()
+    brokers = checkpointed(load_dim_broker(spark, feed_dir))
     customers = customer_dimensions(spark, feed_dir, batch_id)
-    states = {1: build_dim_account(actions, customers[1], brokers).table.checkpoint()}
+    states = {1: checkpointed(build_dim_account(actions, customers[1], brokers).table)}
     for b in range(2, batch_id + 1):
-        states[b] = apply_account_batch(states[b - 1], actions, b, customers[b],
-                                        brokers).checkpoint()
+        states[b] = checkpointed(apply_account_batch(states[b - 1], actions, b, customers[b],
+                                        brokers))
     return states
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..functions.scalars import format_phone, marketing_nameplate, match_key
 from ..operators.joins import broadcast_if_small
 from ..operators.quality import conform, counters, max_width, messages
@@ -397,9 +398,9 @@ def customer_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> di
     """
     actions = read_feed(spark, feed_dir, "customer_actions")
     dim = with_customer_keys(versions_from_actions(actions, 1)).select(*DIM_CUSTOMER_CORE, "Seq")
-    states = {1: dim.checkpoint()}
+    states = {1: checkpointed(dim)}
     for b in range(2, batch_id + 1):
-        states[b] = apply_customer_batch(states[b - 1], actions, b).checkpoint()
+        states[b] = checkpointed(apply_customer_batch(states[b - 1], actions, b))
     return states
 
 

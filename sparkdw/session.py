@@ -95,3 +95,13 @@ def ensure_local_dir(path: str) -> None:
     """Create a local folder when the path is local (no-op for URIs)."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
+
+
+def checkpointed(df):
+    """``df`` materialized to the shared checkpoint folder (lineage cut).
+
+    Resolves the folder first, so a session without ``spark.checkpoint.dir``
+    still works in local mode.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
