@@ -93,6 +93,11 @@ def test_g4_rolling_extremes_expiry_and_ties(spark):
                 F.col("l").cast("decimal(8,2)").alias("dm_low"))
     got = [(r.high_52, r.high_52_date.isoformat(), r.low_52, r.low_52_date.isoformat())
            for r in market.extremes(df).orderBy("dm_date").collect()]
+    # the same rows with a repeated day take the collapsing path and keep the repeat
+    twice = df.unionByName(df.filter("dm_date = '2015-06-01'"))
+    again = [(r.high_52, r.high_52_date.isoformat(), r.low_52, r.low_52_date.isoformat())
+             for r in market.extremes(twice).orderBy("dm_date").collect()]
+    assert again == got[:2] + got[1:]
     assert got == [
         (Decimal("9.00"), "2015-01-01", Decimal("1.00"), "2015-01-01"),
         (Decimal("9.00"), "2015-01-01", Decimal("1.00"), "2015-01-01"),
