@@ -1,39 +1,89 @@
-"""A table kept as one snapshot per committed micro-batch.
+"""Keyed state kept as hash buckets versioned by committed micro-batch.
 
-``foreachBatch`` handlers read the latest snapshot committed before their
-epoch, merge the micro-batch into it and write the result as the snapshot
-of their own epoch, then mark the epoch committed.  A re-run of an epoch
-(after a failure or restart) reads the same earlier snapshot and overwrites
-the same folder, so every epoch is applied exactly once.
+A ``foreachBatch`` handler merges its micro-batch into the state: only the
+buckets its keys hash to are read (as committed before its epoch), merged
+and written again under its own epoch; untouched buckets keep their older
+version.  A manifest records which buckets each epoch wrote, and a commit
+marker is written last.  A re-run of an epoch (after a failure or restart)
+reads the same earlier versions and overwrites the same folders, so every
+epoch is applied exactly once, and a micro-batch costs in proportion to the
+buckets it touches, not to the whole state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_BUCKETS = 64
+
 
 class EpochTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path = spark, path.rstrip("/")
+        self.keys, self.buckets = list(keys), buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
-    def committed_epochs(self) -> list[int]:
+    def _versions(self, before: int | None) -> dict[int, int]:
+        """bucket -> newest committed epoch (before ``before``) that wrote it."""
         try:
-            marks = self.spark.read.parquet(f"{self.path}/_commits")
+            reader = self.spark.read.option("recursiveFileLookup", "true")
+            commits = reader.parquet(f"{self.path}/_commits").select("epoch")
+            manifest = reader.parquet(f"{self.path}/_manifest")
         except AnalysisException:
-            return []
-        return sorted(r.epoch for r in marks.select("epoch").distinct().collect())
+            return {}
+        if before is not None:
+            commits = commits.filter(F.col("epoch") < before)
+        rows = manifest.join(commits, "epoch", "left_semi").groupBy("bucket") \
+            .agg(F.max("epoch").alias("epoch")).collect()
+        return {r.bucket: r.epoch for r in rows}
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest snapshot committed before ``before`` (any when None)."""
-        epochs = [e for e in self.committed_epochs() if before is None or e < before]
-        if not epochs:
+    def read(self, before: int | None = None,
+             buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The state committed before ``before`` (all when None), optionally
+        only some buckets."""
+        versions = self._versions(before)
+        wanted = versions if buckets is None else {
+            b: e for b, e in versions.items() if b in set(buckets)}
+        if not wanted:
             return None
-        return self.spark.read.parquet(f"{self.path}/data/epoch={epochs[-1]}")
+        paths = [f"{self.path}/data/epoch={e}/_bucket={b}" for b, e in sorted(wanted.items())]
+        return self.spark.read.parquet(*paths)
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/data/epoch={epoch}")
-        self.spark.createDataFrame([(epoch, )], "epoch long").withColumn(
+    def latest(self) -> DataFrame | None:
+        return self.read()
+
+    def merge(self, changed: DataFrame, epoch: int,
+              prev: DataFrame | None = None) -> None:
+        """Replace the rows of the keys in ``changed`` and commit the epoch.
+
+        Call it once per epoch and table.  ``prev`` is the state of the
+        touched buckets as read by the caller (read again when not given).
+        """
+        tagged = changed.withColumn("_bucket", self.bucket())
+        touched = sorted(r._bucket for r in tagged.select("_bucket").distinct().collect())
+        if prev is None:
+            prev = self.read(before=epoch, buckets=touched)
+        out = tagged
+        if prev is not None:
+            keep = prev.join(changed.select(*self.keys).distinct(), self.keys, "left_anti")
+            out = keep.withColumn("_bucket", self.bucket()).unionByName(tagged)
+        out.write.mode("overwrite").partitionBy("_bucket") \
+            .parquet(f"{self.path}/data/epoch={epoch}")
+        self.spark.createDataFrame([(epoch, b) for b in touched], "epoch long, bucket int") \
+            .write.mode("overwrite").parquet(f"{self.path}/_manifest/epoch_{epoch}")
+        self.spark.createDataFrame([(epoch,)], "epoch long").withColumn(
             "committed_at", F.localtimestamp()
-        ).write.mode("overwrite").parquet(f"{self.path}/_commits/epoch={epoch}")
+        ).write.mode("overwrite").parquet(f"{self.path}/_commits/epoch_{epoch}")
+
+    def touched_state(self, changed_keys: DataFrame, epoch: int) -> DataFrame | None:
+        """State rows (committed before ``epoch``) of the buckets the keys hash to."""
+        buckets = sorted(r._bucket for r in changed_keys.select(
+            self.bucket().alias("_bucket")).distinct().collect())
+        return self.read(before=epoch, buckets=buckets)
