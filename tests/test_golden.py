@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkdw.functions import scalars as S
 from sparkdw.plans import accounts, customers, market, trades
