@@ -334,3 +334,18 @@ SELECT p.t_ca_id, count(*) AS n_positions, count_if(cl.close IS NULL) AS n_unpri
   max(cl.close_date) AS priced_as_of
 FROM pos p LEFT JOIN cl ON cl.dm_s_symb = p.t_s_symb
 GROUP BY p.t_ca_id"""
+
+
+def _holdings_sql() -> str:
+    from .trades import LOAD_DIM_TRADE_SQL
+    return f"""
+WITH dt AS ({LOAD_DIM_TRADE_SQL})
+SELECT h.hh_h_t_id AS TradeID, h.hh_t_id AS CurrentTradeID, d.SK_CustomerID, d.SK_AccountID,
+  d.SK_SecurityID, d.SK_CompanyID, d.SK_CloseDateID AS SK_DateID, d.SK_CloseTimeID AS SK_TimeID,
+  d.TradePrice AS CurrentPrice, h.hh_after_qty AS CurrentHolding, 1 AS BatchID
+FROM holding_history h JOIN dt d ON d.TradeID = h.hh_h_t_id
+WHERE h.batch_id = 1 AND d.SK_CloseDateID IS NOT NULL AND d.SK_CloseTimeID IS NOT NULL
+  AND d.TradePrice IS NOT NULL"""
+
+
+LOAD_FACT_HOLDINGS_SQL = _holdings_sql()

@@ -334,3 +334,50 @@ def broker_monthly_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.sum("Commission").cast("decimal(20,2)").alias("commission"),
         F.sum("Fee").cast("decimal(20,2)").alias("fees"),
     )
+
+
+def _dim_trade_sql() -> str:
+    from .accounts import LOAD_DIM_ACCOUNT_SQL
+    from .companies import LOAD_DIM_SECURITY_SQL
+    return f"""
+WITH sec AS ({LOAD_DIM_SECURITY_SQL}),
+acct AS ({LOAD_DIM_ACCOUNT_SQL}),
+h AS (SELECT DISTINCT th_t_id, th_dts, th_st_id FROM trade_history),
+t AS (SELECT * FROM trades WHERE batch_id = 1),
+m AS (
+  SELECT t.t_id,
+    max(CASE WHEN (t.t_tt_id IN ('TMB', 'TMS') AND h.th_st_id = 'SBMT')
+              OR (t.t_tt_id NOT IN ('TMB', 'TMS') AND h.th_st_id = 'PNDG') THEN h.th_dts END)
+      AS create_ts,
+    max(CASE WHEN h.th_st_id IN ('CMPT', 'CNCL') THEN h.th_dts END) AS close_ts,
+    CAST(min(h.th_dts) AS DATE) AS lookup
+  FROM t JOIN h ON h.th_t_id = t.t_id GROUP BY t.t_id),
+r AS (
+  SELECT t.t_id AS TradeID, a.SK_BrokerID,
+    CAST(strftime(m.create_ts, '%Y%m%d') AS BIGINT) AS SK_CreateDateID,
+    CAST(strftime(m.create_ts, '%H%M%S') AS BIGINT) AS SK_CreateTimeID,
+    CAST(strftime(m.close_ts, '%Y%m%d') AS BIGINT) AS SK_CloseDateID,
+    CAST(strftime(m.close_ts, '%H%M%S') AS BIGINT) AS SK_CloseTimeID,
+    st.name AS Status, tt.name AS Type,
+    CASE WHEN t.t_is_cash IN ('1', 'true') THEN true
+         WHEN t.t_is_cash IN ('0', 'false') THEN false END AS CashFlag,
+    s.SK_SecurityID, s.SK_CompanyID, t.t_qty AS Quantity, t.t_bid_price AS BidPrice,
+    a.SK_CustomerID, a.SK_AccountID, t.t_exec_name AS ExecutedBy,
+    t.t_trade_price AS TradePrice, t.t_chrg AS Fee, t.t_comm AS Commission, t.t_tax AS Tax,
+    1 AS BatchID
+  FROM t JOIN m ON m.t_id = t.t_id
+  LEFT JOIN (SELECT code, name FROM ref_codes WHERE code_set = 'STATUS') st
+         ON st.code = t.t_st_id
+  LEFT JOIN (SELECT code, name FROM ref_codes WHERE code_set = 'TRADE_TYPE') tt
+         ON tt.code = t.t_tt_id
+  LEFT JOIN sec s ON s.Symbol = t.t_s_symb AND s.EffectiveDate <= m.lookup
+   AND m.lookup < s.EndDate
+  LEFT JOIN acct a ON a.AccountID = t.t_ca_id AND a.EffectiveDate <= m.lookup
+   AND m.lookup < a.EndDate)
+SELECT * FROM r
+WHERE SK_CreateDateID IS NOT NULL AND SK_CreateTimeID IS NOT NULL AND SK_SecurityID IS NOT NULL
+  AND SK_CompanyID IS NOT NULL AND SK_CustomerID IS NOT NULL AND SK_AccountID IS NOT NULL
+  AND CashFlag IS NOT NULL AND Status IS NOT NULL AND Type IS NOT NULL"""
+
+
+LOAD_DIM_TRADE_SQL = _dim_trade_sql()

@@ -14,6 +14,7 @@ MSG = ("MessageDateAndTime",)
     (fa.audit_watch_counters, fa.AUDIT_WATCH_COUNTERS_SQL, ()),
     (fa.load_fact_cash_balances, fa.LOAD_FACT_CASH_BALANCES_SQL, ()),
     (fa.load_fact_watches, fa.LOAD_FACT_WATCHES_SQL, ()),
+    (fa.load_fact_holdings, fa.LOAD_FACT_HOLDINGS_SQL, ()),
     (mk.rolling_52_week_extremes, mk.ROLLING_52_WEEK_EXTREMES_SQL, ()),
     (mk.conform_daily_market, mk.CONFORM_DAILY_MARKET_SQL, ()),
     (mk.audit_market_counters, mk.AUDIT_MARKET_COUNTERS_SQL, ()),

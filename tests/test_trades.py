@@ -12,6 +12,7 @@ MSG = ("MessageDateAndTime",)
     (tr.alert_trade_fee, tr.ALERT_TRADE_FEE_SQL, MSG),
     (tr.conform_trades, tr.CONFORM_TRADES_SQL, ()),
     (tr.trade_customer_asof, tr.TRADE_CUSTOMER_ASOF_SQL, ()),
+    (tr.load_dim_trade, tr.LOAD_DIM_TRADE_SQL, ()),
 ])
 def test_trade_jobs_match_sql(spark, sf, job, sql, ignore):
     assert_same_rows(job(spark, sf), sql, sf, ignore=ignore)
