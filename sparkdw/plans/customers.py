@@ -431,16 +431,17 @@ _PATH = {
 }
 _SRC_SQL = ",\n    ".join(f"{_PATH[src]} AS {n}" for n, src in TEXT_ATTRS)
 
-CUSTOMER_VERSIONS_CTE = f"""
+def _customer_versions_cte(batches: str, order: str) -> str:
+    return f"""
 cp AS (
-  SELECT customer.c_id AS CustomerID, action_ts, action_seq, action_type,
+  SELECT customer.c_id AS CustomerID, batch_id, action_ts, action_seq, action_type,
     {_SRC_SQL},
     customer.contact_info.c_phone_1 AS ph1, customer.contact_info.c_phone_2 AS ph2,
     customer.contact_info.c_phone_3 AS ph3,
     NULLIF(customer.tax_info.c_nat_tx_id, '') AS nat, NULLIF(customer.tax_info.c_lcl_tx_id, '') AS lcl
-  FROM customer_actions WHERE batch_id = 1 AND action_type IN ('NEW', 'UPDCUST', 'INACT')),
+  FROM customer_actions WHERE {batches} AND action_type IN ('NEW', 'UPDCUST', 'INACT')),
 cf AS (
-  SELECT CustomerID, action_ts, action_seq,
+  SELECT CustomerID, batch_id, action_ts, action_seq,
     {_TEXT_SQL},
     last_value(DOB IGNORE NULLS) OVER w AS dob_text,
     last_value(ph1 IGNORE NULLS) OVER w AS ph1, last_value(ph2 IGNORE NULLS) OVER w AS ph2,
@@ -450,9 +451,9 @@ cf AS (
     CAST(row_number() OVER w2 - 1 AS INTEGER) AS Seq,
     CAST(action_ts AS DATE) AS eff, lead(CAST(action_ts AS DATE)) OVER w2 AS nxt
   FROM cp
-  WINDOW w AS (PARTITION BY CustomerID ORDER BY action_ts, action_seq
+  WINDOW w AS (PARTITION BY CustomerID ORDER BY {order}
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-         w2 AS (PARTITION BY CustomerID ORDER BY action_ts, action_seq)),
+         w2 AS (PARTITION BY CustomerID ORDER BY {order})),
 cv AS (
   SELECT CustomerID, Seq, TaxID, CASE WHEN inact = 1 THEN 'INACTIVE' ELSE 'ACTIVE' END AS Status,
     LastName, FirstName, MiddleInitial,
@@ -461,9 +462,21 @@ cv AS (
     TRY_CAST(Tier AS INTEGER) AS Tier, CAST(try_strptime(DOB, '%Y-%m-%d') AS DATE) AS DOB,
     AddressLine1, AddressLine2, PostalCode, City, StateProv, Country, Email1, Email2,
     nxt IS NULL AS IsCurrent, eff AS EffectiveDate, COALESCE(nxt, DATE '9999-12-31') AS EndDate,
-    ph1, ph2, ph3, nat, lcl, dob_text
+    ph1, ph2, ph3, nat, lcl, dob_text, batch_id
   FROM cf)"""
 
+
+CUSTOMER_VERSIONS_CTE = _customer_versions_cte("batch_id = 1", "action_ts, action_seq")
+
+# The customer dimension after every batch, as one replay over all batches in
+# (batch, time, position) order; keys numbered by (batch, customer, Seq).
+UPDATE_DIM_CUSTOMER_SQL = f"""WITH {_customer_versions_cte("true", "batch_id, action_ts, action_seq")}
+SELECT CAST(row_number() OVER (ORDER BY batch_id, CustomerID, Seq) - 1 AS BIGINT) AS SK_CustomerID,
+  CustomerID, Status, TaxID, LastName, FirstName, MiddleInitial, Gender, Tier, DOB, AddressLine1,
+  AddressLine2, PostalCode, City, StateProv, Country, Email1, Email2, IsCurrent,
+  batch_id AS BatchID, EffectiveDate, EndDate
+FROM cv"""
+
 CUSTOMER_VERSIONS_SQL = f"""WITH {CUSTOMER_VERSIONS_CTE}
 SELECT {', '.join(VERSION_COLUMNS)} FROM cv"""
 

@@ -18,6 +18,7 @@ MSG = ("MessageDateAndTime",)
     (cu.alert_dob_range, cu.ALERT_DOB_RANGE_SQL, MSG),
     (cu.audit_customer_counters, cu.AUDIT_CUSTOMER_COUNTERS_SQL, ()),
     (cu.audit_account_counters, cu.AUDIT_ACCOUNT_COUNTERS_SQL, ()),
+    (cu.update_dim_customer, cu.UPDATE_DIM_CUSTOMER_SQL, ()),
 ])
 def test_customer_jobs_match_sql(spark, sf, job, sql, ignore):
     assert_same_rows(job(spark, sf), sql, sf, ignore=ignore)
