@@ -37,7 +37,7 @@ DIM_COMPANY_CHECKS = (
 )
 
 
-def _checks(spec) -> list:
+def _column_rules(spec) -> list:
     rules = []
     for col, required, width in spec:
         if required:
@@ -70,7 +70,7 @@ def build_dim_company(cmp: DataFrame, status_codes: DataFrame, industry_codes: D
     df = close_versions(df, ["CompanyID"], ["PTS", "rec_id"])
     df = assign_surrogate_keys(df, ["CompanyID", "PTS", "rec_id"], "SK_CompanyID")
     table = df.select(*DIM_COMPANY_COLUMNS)
-    _valid, rejects = conform(table, [not_null("CompanyID"), *_checks(DIM_COMPANY_CHECKS)])
+    _valid, rejects = conform(table, [not_null("CompanyID"), *_column_rules(DIM_COMPANY_CHECKS)])
     alerts = invalid_rating_alerts(cmp, batch_id)
     return Loaded(table, rejects, [alerts])
 
@@ -195,7 +195,7 @@ def build_dim_security(sec: DataFrame, status_codes: DataFrame, companies: DataF
     df = close_versions(df, ["Symbol"], ["PTS", "rec_id"])
     df = assign_surrogate_keys(df, ["Symbol", "PTS", "rec_id"], "SK_SecurityID")
     full = df.select(*DIM_SECURITY_COLUMNS)
-    rules = [not_null("SK_CompanyID", "company_missing"), *_checks(DIM_SECURITY_CHECKS),
+    rules = [not_null("SK_CompanyID", "company_missing"), *_column_rules(DIM_SECURITY_CHECKS),
              not_null("SharesOutstanding"), not_null("FirstTrade"),
              not_null("FirstTradeOnExchange"), not_null("Dividend")]
     _valid, rejects = conform(full, rules)
