@@ -42,6 +42,9 @@ VERSION_COLUMNS = (
     "Email1", "Email2", "IsCurrent", "EffectiveDate", "EndDate",
 )
 
+# Replay state kept with each version beyond its columns: latest phones and tax ids.
+STATE_EXTRAS = ("c_phone_1", "c_phone_2", "c_phone_3", "_nat_tx", "_lcl_tx")
+
 DIM_CUSTOMER_CORE = (
     "SK_CustomerID", "CustomerID", "Status", "TaxID", "LastName", "FirstName", "MiddleInitial",
     "Gender", "Tier", "DOB", "AddressLine1", "AddressLine2", "PostalCode", "City", "StateProv",
@@ -323,19 +326,27 @@ def build_dim_customer(actions: DataFrame, rates: DataFrame, prospects: DataFram
     v = with_customer_keys(v)
     v = tax_rates_of(phones(v), rates)
     v = enrich_current(v, prospects.filter(F.col("batch_id") == batch_id))
-    table = v.select(*DIM_CUSTOMER_COLUMNS, "Seq", "_dob_text")
+    table = v.select(*DIM_CUSTOMER_COLUMNS, "Seq", "_dob_text", *STATE_EXTRAS)
     _valid, rejects = conform(table, customer_rules())
     batch_actions = actions.filter(F.col("batch_id") == batch_id)
-    return Loaded(table.drop("_dob_text"), rejects.drop("_dob_text"),
+    return Loaded(table.drop("_dob_text"), rejects.drop("_dob_text", *STATE_EXTRAS),
                   [tier_alerts(batch_actions), dob_alerts(batch_actions)])
 
 
+def dim_customer_from_state(state: DataFrame, rates: DataFrame, prospects: DataFrame) -> DataFrame:
+    """All DimCustomer columns from the replay state of some batch: phones and
+    tax rates for every version, marketing data for current versions from
+    the given prospect snapshot."""
+    v = tax_rates_of(phones(state), rates)
+    return enrich_current(v, prospects).select(*DIM_CUSTOMER_COLUMNS)
+
+
 def load_dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimCustomer of the historical batch with all enrichments."""
     return build_dim_customer(
         read_feed(spark, feed_dir, "customer_actions"), read_feed(spark, feed_dir, "tax_rates"),
         read_feed(spark, feed_dir, "prospects"),
-    ).table.drop("Seq")
+    ).table.drop("Seq", *STATE_EXTRAS)
 
 
 # ----------------------------------------------------------- incremental
@@ -349,14 +360,7 @@ def _seeds(current: DataFrame) -> DataFrame:
         F.lit(-1).cast("long").alias("action_seq"),
         F.col("Status").alias("action_type"),
         *[F.col(name).cast("string").alias(name) for name, _ in TEXT_ATTRS],
-        F.lit(None).cast("struct<c_ctry_code:string,c_area_code:string,c_local:string,"
-                         "c_ext:string>").alias("c_phone_1"),
-        F.lit(None).cast("struct<c_ctry_code:string,c_area_code:string,c_local:string,"
-                         "c_ext:string>").alias("c_phone_2"),
-        F.lit(None).cast("struct<c_ctry_code:string,c_area_code:string,c_local:string,"
-                         "c_ext:string>").alias("c_phone_3"),
-        F.lit(None).cast("string").alias("_nat_tx"),
-        F.lit(None).cast("string").alias("_lcl_tx"),
+        *STATE_EXTRAS,
         F.col("DOB").cast("string").alias("_dob_text"),
         F.lit(True).alias("_seed"),
         F.col("Seq").alias("_seed_seq"),
@@ -386,7 +390,7 @@ def apply_customer_batch(dim: DataFrame, actions: DataFrame, batch_id: int) -> D
                     .otherwise(F.col("EndDate")),
         "IsCurrent": F.col("IsCurrent") & F.col("_close").isNull(),
     }).drop("_close")
-    cols = [*DIM_CUSTOMER_CORE, "Seq"]
+    cols = [*DIM_CUSTOMER_CORE, "Seq", *STATE_EXTRAS]
     return old.select(*cols).unionByName(new.select(*cols))
 
 
@@ -397,7 +401,8 @@ def customer_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> di
     start from a short lineage.
     """
     actions = read_feed(spark, feed_dir, "customer_actions")
-    dim = with_customer_keys(versions_from_actions(actions, 1)).select(*DIM_CUSTOMER_CORE, "Seq")
+    dim = with_customer_keys(versions_from_actions(actions, 1)).select(
+        *DIM_CUSTOMER_CORE, "Seq", *STATE_EXTRAS)
     states = {1: checkpointed(dim)}
     for b in range(2, batch_id + 1):
         states[b] = checkpointed(apply_customer_batch(states[b - 1], actions, b))
