@@ -30,7 +30,7 @@ BLOCK = 16
 #: A source may be repeated so many times.
 MOST_REPEATS = 3
 #: Documents of a shard, about.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 5_000
 
 
 def sainte_lague(votes: Sequence[float], seats: int) -> np.ndarray:
