@@ -26,7 +26,6 @@ def components(links: DataFrame) -> DataFrame:
     smallest one they know of, until every component is a star around it.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
     while True:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
         larger = _nearest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -34,9 +33,9 @@ def components(links: DataFrame) -> DataFrame:
         smaller = _nearest(larger)
         smaller = smaller.select("u", F.col("m").alias("v")).union(smaller.select("v", "m")).toDF("u", "v")
         edges = landed(smaller.filter("u != v").distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if now == before:
+        # Done once every id has one link, to an id that has none of its own.
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("out")).union(edges.select("v", F.lit(0)).distinct())
+        if not ends.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").limit(1).count():
             break
-        before = now
     centres = edges.select("v").distinct().select(F.col("v").alias("id"), F.col("v").alias("component"))
     return landed(edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(centres), "components")

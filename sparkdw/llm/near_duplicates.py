@@ -8,9 +8,12 @@ chance, estimates a pair's similarity.  What the estimate leaves is compared on
 the full sets.
 
 Documents with equal sets are one class from the start.  Within a bucket,
-members are compared with one centre, not with each other; whatever is not
-linked to the rest by then is compared with further centres, and in the end
-pair by pair.  So large groups of copies cost little and no link is lost.
+members are compared with one centre, not with each other.  Where that leaves
+several components, members with too few shingles in common with any other
+component are done with, and the member with most in common, which is close to
+the original of a group of copies, is the next centre.  The few that remain in
+the end are compared pair by pair.  So large groups cost little and no link is
+lost.
 """
 
 from __future__ import annotations
@@ -129,6 +132,39 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> Data
     return landed(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near-links")
 
 
+def _open_members(placed: DataFrame, texts: DataFrame | None = None, n: int = 0, percent: int = 0) -> DataFrame:
+    """The rows of ``placed`` (key, id, component) whose buckets hold several
+    components.
+
+    Given the texts, also how many shingles a member has (``size``) and how many
+    of them any other component has (``common``), and only members that can be
+    linked with another component: a link needs enough common shingles, so a
+    copy with too many changes of its own has none.
+    """
+    if texts is not None:
+        ids = placed.select("id", "component").distinct()
+        rows = texts.withColumnRenamed("doc_id", "id").join(ids, "id").select("id", "component", "text")
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, s in enumerate(shingle_sets(batch.column(2), n)):
+                    one = [pa.array(np.full(len(s), batch.column(c)[i].as_py(), np.int64)) for c in range(2)]
+                    yield pa.RecordBatch.from_arrays([*one, pa.array(s.view(np.int64))], ["id", "component", "shingle"])
+
+        rows = landed(rows.mapInArrow(explode, "id long, component long, shingle long"), "near-shingles")
+        common = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+        common = common.filter("x != y").select("shingle", F.lit(1).alias("c"))
+        counts = rows.join(common, "shingle", "left").groupBy("id").agg(F.count("*").alias("size"), F.count("c").alias("common"))
+        placed = placed.join(counts, "id")
+        smallest = placed.groupBy("key").agg(F.min("size").alias("smallest"))
+        other = F.greatest("smallest", F.col("size") * percent / 100)
+        placed = placed.join(smallest, "key").filter((100 + percent) * F.col("common") >= percent * (F.col("size") + other))
+        placed = placed.drop("smallest")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    placed = placed.join(mixed.select("key"), "key")
+    return placed if texts is None else landed(placed, "near-open")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id and kept.
 
@@ -162,34 +198,32 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     texts = landed(texts.dropDuplicates(["doc_id"]), "near-texts")
 
     links = _confirmed(likely(members.select(F.col("id").alias("a"), F.col("centre").alias("b"))), texts, n, percent)
-    members, open_before, seed = members.select("key", "id"), None, 0
+    members, before, last = members.select("key", "id"), None, False
     while True:
         found = components(links)
-        # Buckets that still hold several components, and how many pairs across them.
+        if last:
+            break
         placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        per = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min(rank(seed + 1)).alias("c"))
-        mixed = per.groupBy("key").agg(
-            F.count("*").alias("parts"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-            F.max(F.struct("n", "c.centre")).alias("c"),
-        ).filter("parts > 1")
-        mixed = landed(mixed.select("key", "pairs", "c.centre"), "near-open")
-        total = mixed.agg(F.sum("pairs").alias("pairs"), F.count("*").alias("n")).first()
-        if not total["n"]:
+        rest = _open_members(_open_members(placed), texts, n, percent)
+        sums = rest.groupBy("key").agg(
+            F.min(F.struct(1 - F.col("common") / F.col("size"), F.col("id").alias("centre"))).alias("c"),
+            F.count("*").alias("n"),
+        )
+        left = sums.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+        if not left:
             break
-        rest = placed.join(mixed, "key")
-        seed += 1
-        if open_before is None or total["pairs"] < open_before / 2:
-            # A centre of each bucket's largest component joins most of the rest to it.
-            pairs, last = rest.select(F.col("id").alias("a"), F.col("centre").alias("b")), False
-        else:
-            left, right = (rest.select("key", F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-            pairs, last = left.join(right, "key").filter("a < b and of_a != of_b").select("a", "b"), True
-        links = landed(links.union(_confirmed(likely(pairs), texts, n, percent)), "near-links")
-        open_before = total["pairs"]
+        last = before is not None and left > before / 2
         if last:
-            found = components(links)
+            sides = [rest.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "size", "common")]) for x in "ab"]
+            may = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
+            pairs = sides[0].join(sides[1], "key").filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & may)
+            pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        else:
+            pairs = rest.join(sums.select("key", "c.centre"), "key").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+        new = _confirmed(likely(pairs), texts, n, percent)
+        if last and new.isEmpty():
             break
+        links, before = links.union(new), left
     classes = classes.join(found, "id", "left").select(F.col("digest").alias("_d"), F.coalesce("component", "id").alias("_c"))
     out = signed.select("doc_id", "n_shingles", "digest").join(classes, F.col("digest") == F.col("_d"), "left")
     component = F.coalesce("_c", "doc_id")
