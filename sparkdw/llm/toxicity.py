@@ -27,7 +27,7 @@ from sparkdw.llm.tables import landed, read_table
 #: Labelled documents to learn from, of each class.
 SAMPLE = 3000
 #: Landmarks: insults, ordinary words, and ordinary words that resemble insults.
-INSULTS, ORDINARY, LOOKALIKES = 16, 6, 10
+INSULTS, ORDINARY, LOOKALIKES = 16, 4, 8
 #: Ordinary strings to learn from.
 EXAMPLES = 3000
 #: Price of each letter that a shared subsequence spans.
@@ -58,9 +58,9 @@ def strings(text: str) -> list[str]:
     return found
 
 
-def _codes(words: list[str], length: int) -> np.ndarray:
-    """A row per letter position and a column per word; shorter words end in 0."""
-    joined = "".join(w.ljust(length, "\0") for w in words)
+def _codes(words: list[str], length: int, fill: str = "\0") -> np.ndarray:
+    """A row per letter position and a column per word; shorter words end in ``fill``."""
+    joined = "".join(w.ljust(length, fill) for w in words)
     return np.ascontiguousarray(np.frombuffer(joined.encode("utf-32-le"), np.uint32).reshape(len(words), length).T)
 
 
@@ -75,7 +75,7 @@ def _shared(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
     for letter in words:
         one, two, before = zero.copy(), zero.copy(), None
         for j, mark in enumerate(marks):
-            same = ((mark == letter) & (letter != 0)) * np.float32(DECAY**2)
+            same = (mark == letter) * np.float32(DECAY**2)
             old = ones[j], twos[j]
             one *= DECAY
             one += same
@@ -92,8 +92,8 @@ def _shared(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def similarities(words: list[str], marks: list[str]) -> np.ndarray:
     """The kernel, 1 for equal strings: a row per word, a column per mark."""
     out = np.zeros((len(words), len(marks)), np.float32)
-    wide = _codes(marks, max(map(len, marks)))
-    own = np.sqrt(_own(wide))
+    wide = _codes(marks, max(map(len, marks)), "\1")
+    own = np.sqrt(_own(_codes(marks, len(wide))))
     order = np.argsort([len(w) for w in words], kind="stable")
     for first in range(0, len(order), 1024):
         at = order[first : first + 1024]
@@ -105,7 +105,7 @@ def similarities(words: list[str], marks: list[str]) -> np.ndarray:
 
 def _own(words: np.ndarray) -> np.ndarray:
     """The kernel of each word with itself."""
-    return _shared(words, words[:, None, :])[0]
+    return _shared(words, np.where(words == 0, 1, words)[:, None, :])[0]
 
 
 @dataclass
@@ -201,17 +201,19 @@ def telling_strings(labelled: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> Model | None:
-    """Fit to (text, toxic), at most ``SAMPLE`` texts of each class, chosen by a
-    hash of the text.  Without texts of both classes there is no model."""
-    labelled = labelled.filter("toxic in (0, 1)").withColumn("rank", F.xxhash64("text"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+def train(docs: DataFrame, labels: DataFrame) -> Model | None:
+    """Fit to the texts of ``docs`` that ``labels`` (doc_id, toxic) covers, about
+    ``SAMPLE`` of each class at most, chosen by a hash.  Without labels of both
+    classes there is no model."""
+    labels = labels.filter("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    # The share of hashes that holds the sample; a limit would sort whole texts.
-    share = lambda k: F.lit(min(1.0, SAMPLE / sizes[k]) * 2.0**64 - 2.0**63)
-    sample = labelled.filter(F.col("rank") <= F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)))
-    sample = landed(sample.select(F.col("toxic").cast("int").alias("toxic"), "text"), "toxicity-sample")
+    share = {k: F.lit(min(1.0, SAMPLE / n) * 2.0**64 - 2.0**63) for k, n in sizes.items()}
+    chosen = labels.filter(F.xxhash64("doc_id") <= F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    # About 2 * SAMPLE ids at most, so texts aren't shuffled to find theirs.
+    sample = docs.join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
+    sample = landed(sample, "toxicity-sample")
     words = landed(telling_strings(sample), "toxicity-words")
     # How much more often a word stands in toxic texts than chance would have it.
     n = words.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
@@ -266,6 +268,6 @@ def toxic_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
     docs = read_table(spark, feed_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, feed_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = train(docs.join(labels, "doc_id").select("text", "toxic"))
+    model = train(docs, labels)
     rows = scored(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return rows.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
