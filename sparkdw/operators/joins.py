@@ -1,9 +1,8 @@
 """Lookups between facts and dimensions.
 
-Dimension sides are broadcast only behind a row-count check
-(``broadcast_if_small``); above the bound the planner's sort-merge join is
-left in place and adaptive execution splits skewed fact partitions (a hot
-symbol or account) into several tasks.
+Spark picks each join by the size of its sides: small dimensions are broadcast,
+large ones sort-merge joined, with skewed fact partitions (a hot symbol or
+account) split into several tasks.
 """
 
 from __future__ import annotations
@@ -13,21 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side broadcast to every task (rows).  Dimension versions
-# are a few hundred bytes each, so this stays well below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
-
-    The count stops early: it only needs to know whether ``limit + 1`` rows
-    exist.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def decode_codes(
     df: DataFrame,
     codes: DataFrame,
@@ -52,7 +36,6 @@ def point_in_time_join(
     end: str = "EndDate",
     how: str = "left",
     prefix: str = "_d_",
-    broadcast: bool = True,
 ) -> DataFrame:
     """Attach the dimension version in force on ``day``.
 
@@ -68,8 +51,6 @@ def point_in_time_join(
         F.col(end).alias(f"{prefix}end"),
         *[F.col(c).alias(f"{prefix}{c}") for c in cols],
     )
-    if broadcast:
-        side = broadcast_if_small(side)
     cond = (
         (fk == F.col(f"{prefix}key"))
         & (F.col(f"{prefix}eff") <= d)
@@ -93,7 +74,6 @@ def current_version_join(
     side = dim.filter(F.col(current)).select(
         F.col(dim_key).alias(f"{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in cols]
     )
-    side = broadcast_if_small(side)
     return fact.join(side, F.col(fact_key) == F.col(f"{prefix}key"), how).drop(f"{prefix}key")
 
 

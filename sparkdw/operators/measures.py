@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scd import largest_group
 
 
 def daily_totals(
@@ -73,22 +72,14 @@ def rolling_extremes(
 ) -> DataFrame:
     """Highest high and lowest low over ``(d - days, d]`` with their dates (W5, W6).
 
-    Ties take the earliest date.  The window needs one row per key and day
-    to stay bounded by the calendar: when the input already has that (the
-    largest (key, day) group is one row, checked first), the window runs on
-    it directly; otherwise repeated rows collapse in an aggregate and the
-    result is joined back to every input row, so copies of one key never
-    pile into one window task.  A frame holds at most ``days`` rows.
+    Ties take the earliest date.  A frame holds the rows of ``days`` days.
     """
-    unique = largest_group(df, [key, day]) <= 1
-    base = df if unique else df.groupBy(key, day).agg(
-        F.max(high).alias(high), F.min(low).alias(low))
     dnum = F.unix_date(F.col(day))
     w = (Window.partitionBy(key).orderBy(dnum)
          .rangeBetween(-(days - 1), 0))
     hi = F.max(F.struct(F.col(high).alias("v"), (-dnum).alias("d"))).over(w)
     lo = F.min(F.struct(F.col(low).alias("v"), dnum.alias("d"))).over(w)
-    ext = base.withColumns({
+    return df.withColumns({
         "_hi": hi, "_lo": lo,
     }).withColumns({
         f"{prefix}high_52": F.col("_hi.v"),
@@ -96,11 +87,6 @@ def rolling_extremes(
         f"{prefix}low_52": F.col("_lo.v"),
         f"{prefix}low_52_date": F.date_from_unix_date(F.col("_lo.d")),
     }).drop("_hi", "_lo")
-    if unique:
-        return ext
-    cols = [f"{prefix}high_52", f"{prefix}high_52_date", f"{prefix}low_52",
-            f"{prefix}low_52_date"]
-    return df.join(ext.select(key, day, *cols), [key, day], "left")
 
 
 def quarter_index(year: Column, quarter: Column) -> Column:

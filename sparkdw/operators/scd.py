@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from ..sources.tables import END_OF_TIME
-from .joins import broadcast_if_small
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -170,17 +169,6 @@ def cascade_to_children(
 
 # ------------------------------------------------------------------ replay
 
-# Largest entity history replayed by a single window task (rows).  Above it
-# the history is cut into range-partitioned chunks (segmented replay).
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the biggest key group (an aggregate with map-side combine)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def replay_versions(
     df: DataFrame,
     keys: Sequence[str],
@@ -189,8 +177,6 @@ def replay_versions(
     clear_attrs: Sequence[str] = (),
     keep_attrs: Sequence[str] = (),
     flag: Column | None = None,
-    max_group: int = MAX_GROUP_ROWS,
-    chunks: int | None = None,
 ) -> DataFrame:
     """Replay patches per key into versions.
 
@@ -200,17 +186,11 @@ def replay_versions(
     (0-based position in the key), ``EndDate`` (next row's ``effective``,
     else 9999-12-31) and ``IsCurrent``.  ``order`` must be a total order.
 
-    A key's history normally replays in one window task.  When the largest
-    history exceeds ``max_group`` rows, histories are cut into contiguous
-    chunks by range partitioning, each chunk replays on its own, and a small
-    table with one row per key and chunk carries values, counts and flags
-    across chunk boundaries, so no task holds more than a chunk.
+    One window task replays a key's history, which holds a few actions.
     """
     flag = flag if flag is not None else F.lit(False)
     df = df.withColumn("_flag_in", flag.cast("int"))
-    if largest_group(df, keys) <= max_group:
-        return _replay_window(df, keys, order, effective, clear_attrs, keep_attrs)
-    return _replay_segmented(df, keys, order, effective, clear_attrs, keep_attrs, chunks)
+    return _replay_window(df, keys, order, effective, clear_attrs, keep_attrs)
 
 
 def _clear(c: Column) -> Column:
@@ -228,48 +208,3 @@ def _replay_window(df, keys, order, effective, clear_attrs, keep_attrs) -> DataF
     cols["EndDate"] = F.coalesce(nxt, F.lit(END_OF_TIME))
     cols["IsCurrent"] = nxt.isNull()
     return df.withColumns(cols).drop("_flag_in")
-
-
-def _replay_segmented(df, keys, order, effective, clear_attrs, keep_attrs, chunks) -> DataFrame:
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    attrs = [*clear_attrs, *keep_attrs]
-    # contiguous chunks of the (key, order) sort: a hot key spans many chunks
-    cut = checkpointed(df.repartitionByRange(n, *keys, *order)
-                       .withColumn("_chunk", F.spark_partition_id()))
-    lw = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c) for c in order])
-    lrun = lw.rowsBetween(Window.unboundedPreceding, 0)
-    local = cut.withColumns({
-        **{f"_loc_{a}": F.last(F.col(a), ignorenulls=True).over(lrun) for a in attrs},
-        "_loc_flag": F.max("_flag_in").over(lrun),
-        "_loc_pos": F.row_number().over(lw) - 1,
-        "_loc_next": F.lead(F.col(effective)).over(lw),
-    })
-    ordering = F.struct(*[F.col(c) for c in order])
-    summary = cut.groupBy(*keys, "_chunk").agg(
-        *[F.max_by(F.col(a), F.when(F.col(a).isNotNull(), ordering)).alias(f"_last_{a}")
-          for a in attrs],
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_flag_in").alias("_cflag"),
-        F.min_by(F.col(effective), ordering).alias("_first_eff"),
-    )
-    cw = Window.partitionBy(*keys).orderBy("_chunk")
-    before = cw.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *keys, "_chunk",
-        *[F.last(f"_last_{a}", ignorenulls=True).over(before).alias(f"_in_{a}") for a in attrs],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.coalesce(F.max("_cflag").over(before), F.lit(0)).alias("_in_flag"),
-        F.lead("_first_eff").over(cw).alias("_next_first"),
-    )
-    j = local.join(broadcast_if_small(carry), [*keys, "_chunk"], "left")
-    nxt = F.coalesce(F.col("_loc_next"), F.col("_next_first"))
-    cols = {a: _clear(F.coalesce(F.col(f"_loc_{a}"), F.col(f"_in_{a}"))) for a in clear_attrs}
-    cols.update({a: F.coalesce(F.col(f"_loc_{a}"), F.col(f"_in_{a}")) for a in keep_attrs})
-    cols["_flag"] = (F.col("_loc_flag") == 1) | (F.col("_in_flag") == 1)
-    cols["_pos"] = (F.col("_off") + F.col("_loc_pos")).cast("long")
-    cols["EndDate"] = F.coalesce(nxt, F.lit(END_OF_TIME))
-    cols["IsCurrent"] = nxt.isNull()
-    helper = [c for c in j.columns if c.startswith(("_loc_", "_in_"))] + [
-        "_off", "_next_first", "_chunk", "_flag_in"]
-    return j.withColumns(cols).drop(*helper)

@@ -8,11 +8,13 @@ before.  Each event is one version.  The owner never changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from ..operators.joins import broadcast_if_small, forward_asof_join
+from ..operators.joins import forward_asof_join
 from ..operators.quality import conform, not_null
 from ..operators.scd import assign_surrogate_keys, cascade_to_children, replay_versions
 from ..sources.actions import ACCOUNT_EVENTS, flatten_actions
@@ -67,19 +69,18 @@ def account_events(actions: DataFrame, batch_id: int, owners: DataFrame) -> Data
     return direct.unionByName(cascade).withColumn("_seed", F.lit(False))
 
 
-def replay_accounts(events: DataFrame, max_group: int | None = None) -> DataFrame:
+def replay_accounts(events: DataFrame) -> DataFrame:
     """Patch replay per account: every event row becomes a version."""
     df = events.withColumn("EffectiveDate", F.to_date("action_ts"))
-    kw = {} if max_group is None else {"max_group": max_group}
     df = replay_versions(df, KEYS, ORDER, "EffectiveDate",
                          clear_attrs=["AccountDesc", "TaxStatus"],
-                         keep_attrs=["_status", "BrokerID"], **kw)
+                         keep_attrs=["_status", "BrokerID"])
     return df.withColumn("Status", F.col("_status")) \
         .withColumn("TaxStatus", F.col("TaxStatus").try_cast("int")).drop("_pos", "_flag")
 
 
 def _broker_keys(df: DataFrame, brokers: DataFrame) -> DataFrame:
-    b = broadcast_if_small(brokers.select(F.col("BrokerID").alias("_bid"), "SK_BrokerID"))
+    b = (brokers.select(F.col("BrokerID").alias("_bid"), "SK_BrokerID"))
     return df.join(b, F.col("BrokerID") == F.col("_bid"), "left").drop("_bid")
 
 
@@ -130,19 +131,17 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
                         customers_after: DataFrame, brokers: DataFrame) -> DataFrame:
     """DimAccount (with helper columns) after one more batch.
 
-    Touched accounts are replayed from their current version; new versions
-    take the owner's current customer key and keys from ``max + 1``.
+    The history of touched accounts is replayed, versions that were rejected
+    earlier included, so a later patch can complete them; new versions take the
+    owner's current customer key and keys from ``max + 1``.  A new version ends
+    the one before it even if it is rejected itself.
     """
     owners = account_owners(actions.filter(F.col("batch_id") <= batch_id))
     events = account_events(actions, batch_id, owners)
-    touched = broadcast_if_small(events.select("AccountID").distinct())
-    current = dim.filter(F.col("IsCurrent")).join(touched, "AccountID", "left_semi")
-    seeds = current.select(
-        "AccountID", F.col("BatchID").alias("batch_id"), "action_ts", "action_seq",
-        F.col("Status").alias("_status"), "AccountDesc",
-        F.col("TaxStatus").cast("string").alias("TaxStatus"), "BrokerID",
-        F.lit(True).alias("_seed"),
-    )
+    touched = events.select("AccountID").distinct()
+    seeds = [account_events(actions, b, owners) for b in range(1, batch_id)]
+    seeds = reduce(DataFrame.unionByName, seeds).join(touched, "AccountID", "left_semi")
+    seeds = seeds.withColumn("_seed", F.lit(True))
     replayed = replay_accounts(seeds.unionByName(events))
     new = replayed.filter(~F.col("_seed")).join(
         owners.select("AccountID", "OwnerID"), "AccountID", "left")
@@ -150,14 +149,14 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
     start = 0 if max_sk is None else int(max_sk) + 1
     new = assign_surrogate_keys(new, ["AccountID", *ORDER], "SK_AccountID", start=start)
     new = _broker_keys(new, brokers)
-    cur_cust = broadcast_if_small(customers_after.filter(F.col("IsCurrent")).select(
+    cur_cust = (customers_after.filter(F.col("IsCurrent")).select(
         F.col("CustomerID").alias("_cid"), "SK_CustomerID"))
     new = new.join(cur_cust, F.col("OwnerID") == F.col("_cid"), "left").drop("_cid") \
              .withColumn("BatchID", F.lit(batch_id))
     cols = [*DIM_ACCOUNT_COLUMNS, "OwnerID", "BrokerID", "action_ts", "action_seq"]
     new_valid, _rejects = conform(new.select(*cols), account_rules())
-    first_new = new_valid.groupBy("AccountID").agg(F.min("EffectiveDate").alias("_close"))
-    old = dim.join(broadcast_if_small(first_new), "AccountID", "left").withColumns({
+    first_new = new.groupBy("AccountID").agg(F.min("EffectiveDate").alias("_close"))
+    old = dim.join(first_new, "AccountID", "left").withColumns({
         "EndDate": F.when(F.col("IsCurrent") & F.col("_close").isNotNull(), F.col("_close"))
                     .otherwise(F.col("EndDate")),
         "IsCurrent": F.col("IsCurrent") & F.col("_close").isNull(),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import all_digits, classify_rating, rating_is_valid
-from ..operators.joins import broadcast_if_small
+
 from ..operators.quality import conform, counters, max_width, messages, not_null
 from ..operators.scd import assign_surrogate_keys, close_versions
 from ..sources.finwire import (
@@ -129,7 +129,6 @@ def resolve_company(
         F.col("SK_CompanyID").alias("_sk"), F.col("CompanyID").alias("_cid"),
         F.col("EffectiveDate").alias("_eff"), F.col("EndDate").alias("_end"),
     ).filter(F.col("_k").isNotNull())
-    side = broadcast_if_small(side)
     probed = recs.withColumn("_probe", probe).withColumn("_day", day)
     joined = probed.join(
         side,

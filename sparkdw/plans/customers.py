@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from ..functions.scalars import format_phone, marketing_nameplate, match_key
-from ..operators.joins import broadcast_if_small
+
 from ..operators.quality import conform, counters, max_width, messages
 from ..operators.scd import assign_surrogate_keys, replay_versions
 from ..sources.actions import customer_rows
@@ -77,15 +77,14 @@ def _typed(df: DataFrame) -> DataFrame:
     })
 
 
-def replay(patches: DataFrame, max_group: int | None = None) -> DataFrame:
+def replay(patches: DataFrame) -> DataFrame:
     """Patch replay per customer; returns every patch row as a version."""
     inactive = (F.col("action_type") == "INACT") | (
         F.col("_seed") & (F.col("action_type") == "INACTIVE"))
     df = patches.withColumn("EffectiveDate", F.to_date("action_ts"))
-    kw = {} if max_group is None else {"max_group": max_group}
     df = replay_versions(df, KEYS, ORDER, "EffectiveDate",
                          clear_attrs=[name for name, _ in TEXT_ATTRS], keep_attrs=KEEP_ATTRS,
-                         flag=inactive, **kw)
+                         flag=inactive)
     df = df.withColumn("Status", F.when(F.col("_flag"), F.lit("INACTIVE"))
                        .otherwise(F.lit("ACTIVE")))
     # a seeded customer continues from its current version's Seq
@@ -182,7 +181,7 @@ def prospect_marketing(prospects: DataFrame) -> DataFrame:
 
 def enrich_current(versions: DataFrame, prospects: DataFrame) -> DataFrame:
     """Marketing data from a matching prospect onto current versions only."""
-    best = broadcast_if_small(prospect_marketing(prospects))
+    best = (prospect_marketing(prospects))
     cur = versions.withColumn("_mk", F.when(F.col("IsCurrent"), customer_match_key()))
     return cur.join(best, "_mk", "left").drop("_mk")
 
@@ -376,7 +375,7 @@ def apply_customer_batch(dim: DataFrame, actions: DataFrame, batch_id: int) -> D
     """
     patches = customer_patches(actions.filter(F.col("batch_id") == batch_id))
     touched = patches.select("CustomerID").distinct()
-    touched_b = broadcast_if_small(touched)
+    touched_b = touched
     current = dim.filter(F.col("IsCurrent")).join(touched_b, "CustomerID", "left_semi")
     seeded = _seeds(current).unionByName(patches)
     replayed = replay(seeded)
@@ -385,7 +384,7 @@ def apply_customer_batch(dim: DataFrame, actions: DataFrame, batch_id: int) -> D
     max_sk = dim.agg(F.max("SK_CustomerID")).first()[0]
     start = -1 if max_sk is None else int(max_sk)
     new = assign_surrogate_keys(new, ["CustomerID", "Seq"], "SK_CustomerID", start=start + 1)
-    old = dim.join(broadcast_if_small(first_new), "CustomerID", "left").withColumns({
+    old = dim.join(first_new, "CustomerID", "left").withColumns({
         "EndDate": F.when(F.col("IsCurrent") & F.col("_close").isNotNull(), F.col("_close"))
                     .otherwise(F.col("EndDate")),
         "IsCurrent": F.col("IsCurrent") & F.col("_close").isNull(),

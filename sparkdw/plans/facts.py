@@ -137,16 +137,14 @@ def pair_open_close(events: DataFrame, keys: list[str], ts: str, action: str,
     """Give each opening event the first strictly later closing event of its key.
 
     Repeated events collapse first (an aggregate, so copies are removed on
-    the map side); the pairing is one range-framed window per key over the
-    distinct event times, and the answer is joined back to every opening
-    row, repeats included.  Several openings before one close all take it,
+    the map side); going back in time, each keeps the earliest closing seen.
+    The answer is joined back to every opening row, repeats included.  Several openings before one close all take it,
     and a close with no earlier opening yields nothing.
     """
     distinct = events.groupBy(*keys, ts).agg(
         F.max((F.col(action) == close_value).cast("int")).alias("_closes"),
         F.max((F.col(action) == open_value).cast("int")).alias("_opens"))
-    t_us = ntz_micros(F.col(ts))
-    w = Window.partitionBy(*keys).orderBy(t_us).rangeBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys).orderBy(F.desc(ts)).rowsBetween(Window.unboundedPreceding, -1)
     answers = distinct.withColumn(
         out, F.min(F.when(F.col("_closes") == 1, F.col(ts))).over(w)
     ).filter(F.col("_opens") == 1).select(*keys, ts, out)
@@ -222,7 +220,7 @@ def watch_counters(watches: DataFrame) -> DataFrame:
     last_b = watches.agg(F.max("batch_id")).first()[0]
     events = watches.groupBy(*keys, "w_dts", "w_action", "batch_id").agg(
         F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(t_us).rangeBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys).orderBy(t_us.desc()).rangeBetween(Window.unboundedPreceding, -1)
     acts = events.withColumn(
         "_rm", F.min(F.when(F.col("w_action") == "CNCL", F.col("batch_id"))).over(w)
     ).filter(F.col("w_action") == "ACTV")

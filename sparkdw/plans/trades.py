@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import parse_flag
-from ..operators.joins import broadcast_if_small, exists_flag, point_in_time_join
+from ..session import checkpointed
+from ..operators.joins import exists_flag, point_in_time_join
 from ..operators.quality import broken_rules, conform, messages, not_null
 from ..sources.finwire import finwire_records
 from ..sources.tables import date_key, read_feed, time_key
@@ -213,11 +214,11 @@ def load_dim_trade(spark: SparkSession, feed_dir: str) -> DataFrame:
 def trade_check_rules(status: DataFrame, types: DataFrame, symbols: DataFrame,
                       accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """Trades with flags telling whether each code, symbol and account is known."""
-    t = exists_flag(trades, broadcast_if_small(status.select(F.col("code").alias("t_st_id"))),
+    t = exists_flag(trades, (status.select(F.col("code").alias("t_st_id"))),
                     ["t_st_id"], "_st_ok")
-    t = exists_flag(t, broadcast_if_small(types.select(F.col("code").alias("t_tt_id"))),
+    t = exists_flag(t, (types.select(F.col("code").alias("t_tt_id"))),
                     ["t_tt_id"], "_tt_ok")
-    t = exists_flag(t, broadcast_if_small(symbols.select(F.col("Symbol").alias("t_s_symb"))),
+    t = exists_flag(t, (symbols.select(F.col("Symbol").alias("t_s_symb"))),
                     ["t_s_symb"], "_sym_ok")
     t = exists_flag(t, accounts.select(F.col("ca_id").alias("t_ca_id")), ["t_ca_id"], "_acct_ok")
     rules = [
@@ -279,7 +280,7 @@ def trade_customer_asof(spark: SparkSession, feed_dir: str) -> DataFrame:
         "t_id", F.to_date("first_ts").alias("lookup_date"), "t_ca_id")
     owners = account_owners(read_feed(spark, feed_dir, "customer_actions")) \
         .select(F.col("AccountID").alias("t_ca_id"), F.col("OwnerID").alias("CustomerID"))
-    t = t.join(broadcast_if_small(owners), "t_ca_id", "left")
+    t = t.join(owners, "t_ca_id", "left")
     versions = customer_versions_full(spark, feed_dir).select(
         "CustomerID", "Seq", "Status", "EffectiveDate", "EndDate")
     t = point_in_time_join(t, versions, "CustomerID", "CustomerID", "lookup_date",
@@ -319,17 +320,17 @@ def broker_monthly_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per broker and month of completion: completed trades, distinct accounts,
     traded value, commissions and fees, from DimTrade.
 
-    A trade counts as completed when it has a close date and a trade price.
-    One aggregate: the distinct-account count is split by Spark into a
-    partial aggregate on (broker, month, account) first, so a busy broker is
-    reduced on the map side.
+    A trade counts as completed when it has a close date and a trade price.  An
+    account counts once, however many versions of it the trades refer to.
     """
-    t = load_dim_trade(spark, feed_dir).filter(
-        F.col("SK_CloseDateID").isNotNull() & F.col("TradePrice").isNotNull())
+    accounts = checkpointed(dim_account(spark, feed_dir).table)
+    t = dim_trade(spark, feed_dir, accounts=accounts).table.filter(
+        F.col("SK_CloseDateID").isNotNull() & F.col("TradePrice").isNotNull()
+    ).join(accounts.select("SK_AccountID", "AccountID"), "SK_AccountID")
     month = (F.col("SK_CloseDateID") / 100).cast("long")
     return t.groupBy("SK_BrokerID", month.alias("close_month")).agg(
         F.count(F.lit(1)).alias("n_trades"),
-        F.count_distinct("SK_AccountID").alias("n_accounts"),
+        F.count_distinct("AccountID").alias("n_accounts"),
         F.sum(F.col("TradePrice") * F.col("Quantity")).cast("decimal(30,2)").alias("trade_value"),
         F.sum("Commission").cast("decimal(20,2)").alias("commission"),
         F.sum("Fee").cast("decimal(20,2)").alias("fees"),

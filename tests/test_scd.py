@@ -1,45 +1,44 @@
-"""The segmented replay gives the same versions as the single-window replay."""
+"""Account versions over several batches (actions made up for the test)."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
-from sparkdw.plans import accounts, customers
+from sparkdw.plans import accounts
 from sparkdw.sources.tables import read_feed
-from tests.conftest import rows_of
-
-COLS = ["CustomerID", "Seq", "TaxID", "Status", "LastName", "Gender", "Tier", "DOB", "City",
-        "c_phone_1", "_nat_tx", "IsCurrent", "EffectiveDate", "EndDate"]
-
-
-def _patches(spark, sf, hot: bool):
-    actions = read_feed(spark, sf, "customer_actions").filter("batch_id = 1")
-    p = customers.customer_patches(actions)
-    if hot:
-        # every action relabelled to one customer: a made-up hot key
-        p = p.withColumn("CustomerID", F.lit(1).cast("long"))
-    return p
-
-
-def test_segmented_replay_matches_window_on_hot_key(spark, sf):
-    p = _patches(spark, sf, hot=True)
-    window = customers.replay(p).select(*COLS)
-    segmented = customers.replay(p, max_group=0).select(*COLS)
-    assert sorted(rows_of(window), key=str) == sorted(rows_of(segmented), key=str)
-    assert window.filter("IsCurrent").count() == 1
-
-
-def test_segmented_replay_matches_window(spark, sf):
-    p = _patches(spark, sf, hot=False)
-    window = customers.replay(p).select(*COLS)
-    segmented = customers.replay(p, max_group=0).select(*COLS)
-    assert sorted(rows_of(window), key=str) == sorted(rows_of(segmented), key=str)
 
 
-def test_segmented_account_replay(spark, sf):
-    actions = read_feed(spark, sf, "customer_actions")
-    owners = accounts.account_owners(actions.filter("batch_id = 1"))
-    ev = accounts.account_events(actions, 1, owners)
-    cols = ["AccountID", "Status", "AccountDesc", "TaxStatus", "BrokerID", "EffectiveDate",
-            "EndDate", "IsCurrent", "action_seq"]
-    a = accounts.replay_accounts(ev).select(*cols)
-    b = accounts.replay_accounts(ev, max_group=0).select(*cols)
-    assert sorted(rows_of(a), key=str) == sorted(rows_of(b), key=str)
+def _actions(spark, sf, rows):
+    """An action log in the feed's layout: (seq, batch, type, day, account fields)."""
+    schema = read_feed(spark, sf, "customer_actions").schema
+    out = []
+    for seq, batch, kind, day, account in rows:
+        out.append({"action_seq": seq, "batch_id": batch, "action_type": kind,
+                    "action_ts": dt.datetime(2016, 1, day), "customer": {"c_id": 7, "accounts": [account]}})
+    return spark.createDataFrame(out, schema)
+
+
+def _after(spark, sf, rows, last):
+    actions = _actions(spark, sf, rows)
+    customers = spark.createDataFrame(
+        [(5, 7, True, dt.date(2015, 1, 1), dt.date(9999, 12, 31))],
+        "SK_CustomerID long, CustomerID long, IsCurrent boolean, EffectiveDate date, EndDate date")
+    brokers = spark.createDataFrame([(1, 11), (2, 12)], "SK_BrokerID long, BrokerID long")
+    dim = accounts.build_dim_account(actions, customers, brokers).table
+    for batch in range(2, last + 1):
+        dim = accounts.apply_account_batch(dim, actions, batch, customers, brokers)
+    return [tuple(r) for r in dim.orderBy("EffectiveDate").select(
+        "Status", "AccountDesc", "SK_BrokerID", "IsCurrent", F.dayofmonth("EffectiveDate")).collect()]
+
+
+def test_a_later_patch_completes_a_rejected_account(spark, sf):
+    full = {"ca_id": 1, "ca_tax_st": "1", "ca_b_id": 99, "ca_name": "first"}
+    rows = [(1, 1, "ADDACCT", 2, full), (2, 2, "UPDACCT", 3, {"ca_id": 1, "ca_b_id": 12}),
+            (3, 3, "UPDACCT", 4, {"ca_id": 1, "ca_name": "third"})]
+    assert _after(spark, sf, rows, 3) == [("ACTIVE", "first", 2, False, 3), ("ACTIVE", "third", 2, True, 4)]
+
+
+def test_a_rejected_version_ends_the_one_before(spark, sf):
+    full = {"ca_id": 1, "ca_tax_st": "1", "ca_b_id": 11, "ca_name": "first"}
+    rows = [(1, 1, "ADDACCT", 2, full), (2, 2, "CLOSEACCT", 3, {"ca_id": 1, "ca_tax_st": ""})]
+    assert [r[3] for r in _after(spark, sf, rows, 2)] == [False]

@@ -28,14 +28,17 @@ def test_dim_trade_keys_resolve(spark, sf):
 
 def test_broker_monthly_activity_matches_brute_force(spark, sf):
     from decimal import Decimal
+
+    from sparkdw.plans.accounts import load_dim_account
     got = {(r.SK_BrokerID, r.close_month): (r.n_trades, r.n_accounts, r.commission)
            for r in tr.broker_monthly_activity(spark, sf).collect()}
+    account = {r.SK_AccountID: r.AccountID for r in load_dim_account(spark, sf).collect()}
     want = {}
     for r in tr.load_dim_trade(spark, sf).collect():
         if r.SK_CloseDateID is None or r.TradePrice is None:
             continue
         k = (r.SK_BrokerID, r.SK_CloseDateID // 100)
         n, accts, comm = want.get(k, (0, set(), Decimal(0)))
-        accts.add(r.SK_AccountID)
+        accts.add(account[r.SK_AccountID])
         want[k] = (n + 1, accts, comm + (r.Commission or 0))
     assert got == {k: (n, len(a), c if n else None) for k, (n, a, c) in want.items()}
