@@ -94,12 +94,15 @@ def train(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(counts.ravel()[full])], ["pair", "n"])
 
     rows = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = np.ones(2 * _N * _N)
+    counts = np.zeros(2 * _N * _N)
     for pair, n in rows.collect():  # at most one row per class and pair of characters
         counts[pair] += n
-    chance = counts.reshape(2, _N, _N)
-    chance = chance / chance.sum(axis=2, keepdims=True)
-    return np.log((chance[1] + 1 / _N) / 2 / chance[0])
+    ordinary, secret = counts.reshape(2, _N, _N)
+    # A character seldom followed by others is taken to be followed as all are.
+    usual = (ordinary.sum(axis=0) + 1) / (ordinary.sum() + _N)
+    ordinary = (ordinary + 5 * usual) / (ordinary.sum(axis=1, keepdims=True) + 5)
+    secret = (secret + 1) / (secret.sum(axis=1, keepdims=True) + _N)
+    return np.log((secret + 1 / _N) / 2 / ordinary)
 
 
 def random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
