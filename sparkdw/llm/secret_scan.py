@@ -38,8 +38,9 @@ _CODE[np.frombuffer(LETTERS.encode(), np.uint8)] = np.arange(1, _N)
 #: Strings to learn ordinary text from, and strings to judge.  Neither is a part of a word.
 ORDINARY = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]{8,}(?!\w)")
 CANDIDATE = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]{16,}(?!\w)")
-#: Random by a factor of e to this power at least, per string.
-LEAST_RATIO = 12.0
+#: Random by a factor of e to this power at least, per character.  Names with a
+#: number or a capital letter stay below it.
+LEAST_RATIO = 3.5
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -114,7 +115,7 @@ def random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, int]]
         if sum(map(bool, (re.search("[a-z]", word), re.search("[A-Z]", word), re.search("[0-9]", word)))) < 2:
             continue
         codes = _CODE[np.frombuffer(f" {word} ".encode(), np.uint8)]
-        if ratio[codes[:-1], codes[1:]].sum() >= LEAST_RATIO and not any(a < m.end() and m.start() < b for a, _, b in known):
+        if ratio[codes[:-1], codes[1:]].sum() >= LEAST_RATIO * len(word) and not any(a < m.end() and m.start() < b for a, _, b in known):
             found.append((m.start(), 3, m.end()))
     return found
 
