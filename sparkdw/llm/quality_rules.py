@@ -97,22 +97,20 @@ def measured(docs: DataFrame) -> DataFrame:
         ),
     )
     n_symbols = F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long")
-    # One array element holds all of it, so that no part is computed twice.
-    both = F.struct(of_words.alias("w"), of_lines.alias("l"), n_symbols.alias("s"))
-    return docs.withColumn(
-        "measures",
-        _let(
-            both,
-            lambda m: F.struct(
-                m["w"]["n_words"].alias("n_words"),
-                m["w"]["word_chars"].alias("word_chars"),
-                m["s"].alias("n_symbols"),
-                m["l"]["n_lines"].alias("n_lines"),
-                m["l"]["n_dup_lines"].alias("n_dup_lines"),
-                m["w"]["n_repeat_words"].alias("n_repeat_words"),
-            ),
+    # Exploded, as a filter on a plain column would compute it all over again.
+    both = F.array(F.struct(of_words.alias("w"), of_lines.alias("l"), n_symbols.alias("s")))
+    named = F.transform(
+        both,
+        lambda m: F.struct(
+            m["w"]["n_words"].alias("n_words"),
+            m["w"]["word_chars"].alias("word_chars"),
+            m["s"].alias("n_symbols"),
+            m["l"]["n_lines"].alias("n_lines"),
+            m["l"]["n_dup_lines"].alias("n_dup_lines"),
+            m["w"]["n_repeat_words"].alias("n_repeat_words"),
         ),
     )
+    return docs.withColumn("measures", F.explode(named))
 
 
 def base_failed(m: Column) -> Column:
