@@ -11,9 +11,12 @@ Documents with equal sets are one class from the start.  Within a bucket,
 members are compared with one centre, not with each other.  Where that leaves
 several components, members with too few shingles in common with any other
 component are done with, and the member with most in common, which is close to
-the original of a group of copies, is the next centre.  The few that remain in
-the end are compared pair by pair.  So large groups cost little and no link is
-lost.
+the original of a group of copies, is the next centre.  Members of different
+components that remain in the end are compared in blocks, by bit prints that
+tell at least how many shingles two sets differ in.  So large groups of copies
+cost little and no link is lost; what grows with the square of its size is only
+a group whose members differ from each other and from every centre by just
+about the threshold.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ ROWS, BANDS = 6, 32
 BITS = 2
 #: The estimate may fall below the similarity by so much: five standard deviations.
 SLACK = 0.17
+#: Bits of a print, and members of a bucket that are compared in one group.
+PRINT_BITS, BLOCK = 2048, 2000
 
 _HASHES = ROWS * BANDS
 _random = np.random.default_rng(1)
@@ -165,6 +170,50 @@ def _open_members(placed: DataFrame, texts: DataFrame | None = None, n: int = 0,
     return placed if texts is None else landed(placed, "near-open")
 
 
+def _prints(texts: DataFrame, n: int) -> DataFrame:
+    """Per document (id, print): each shingle flips one of ``PRINT_BITS`` bits.
+    So two prints differ in no more bits than their sets differ in shingles."""
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = []
+            for s in shingle_sets(batch.column(1), n):
+                hits = np.bincount((s % np.uint64(PRINT_BITS)).astype(np.int64), minlength=PRINT_BITS)
+                prints.append(np.packbits((hits & 1).astype(np.uint8)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary())], ["id", "print"])
+
+    return texts.select("doc_id", "text").mapInArrow(flip, "id long, print binary")
+
+
+def _near_in_blocks(rest: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components in ``rest`` (key, id,
+    component, size) whose prints leave a link possible."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, size, part = (block[c].to_numpy() for c in ("id", "component", "size", "part"))
+        prints = np.frombuffer(b"".join(block["print"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        values, counts = np.unique(component, return_counts=True)
+        sides = {p: np.flatnonzero(part == p) for p in (part.min(), part.max())}
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        # Each pair has a member outside of the largest component.
+        for i in np.flatnonzero(component != values[counts.argmax()]):
+            others = sides[part.max() if part[i] == part.min() else part.min()]
+            others = others[component[others] != component[i]]
+            differ = np.bitwise_count(prints[others] ^ prints[i]).sum(axis=1, dtype=np.int64)
+            near = ids[others[(100 + percent) * differ <= (100 - percent) * (size[others] + size[i])]]
+            a.append(np.full(len(near), ids[i]))
+            b.append(near)
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    members = rest.select(F.col("id").alias("doc_id")).distinct()
+    prints = landed(_prints(texts.join(members, "doc_id", "left_semi"), n), "near-prints")
+    parts = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    rows = rest.join(parts, "key").join(prints, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "id", "component", "size", "part", "print")
+    return landed(rows.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long"), "near-pairs")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id and kept.
 
@@ -214,10 +263,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             break
         last = before is not None and left > before / 2
         if last:
-            sides = [rest.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "size", "common")]) for x in "ab"]
-            may = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
-            pairs = sides[0].join(sides[1], "key").filter((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & may)
-            pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+            pairs = _near_in_blocks(rest, texts, n, percent)
         else:
             pairs = rest.join(sums.select("key", "c.centre"), "key").select(F.col("id").alias("a"), F.col("centre").alias("b"))
         new = _confirmed(likely(pairs), texts, n, percent)
