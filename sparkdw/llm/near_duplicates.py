@@ -9,14 +9,11 @@ the full sets.
 
 Documents with equal sets are one class from the start.  Within a bucket,
 members are compared with one centre, not with each other.  Where that leaves
-several components, members with too few shingles in common with any other
-component are done with, and the member with most in common, which is close to
-the original of a group of copies, is the next centre.  Members of different
-components that remain in the end are compared in blocks, by bit prints that
-tell at least how many shingles two sets differ in.  So large groups of copies
-cost little and no link is lost; what grows with the square of its size is only
-a group whose members differ from each other and from every centre by just
-about the threshold.
+several components, their members are compared in blocks, by bit prints that
+tell at least how many shingles two sets differ in, and what passes in full.  So
+large groups of copies cost little and no link is lost; what grows with the
+square of its size is only a group whose members mostly differ by more than the
+threshold from every centre.
 """
 
 from __future__ import annotations
@@ -137,57 +134,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> Data
     return landed(pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near-links")
 
 
-def _open_members(placed: DataFrame, texts: DataFrame | None = None, n: int = 0, percent: int = 0) -> DataFrame:
-    """The rows of ``placed`` (key, id, component) whose buckets hold several
-    components.
-
-    Given the texts, also how many shingles a member has (``size``) and how many
-    of them any other component has (``common``), and only members that can be
-    linked with another component: a link needs enough common shingles, so a
-    copy with too many changes of its own has none.
-    """
-    if texts is not None:
-        ids = placed.select("id", "component").distinct()
-        rows = texts.withColumnRenamed("doc_id", "id").join(ids, "id").select("id", "component", "text")
-
-        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i, s in enumerate(shingle_sets(batch.column(2), n)):
-                    one = [pa.array(np.full(len(s), batch.column(c)[i].as_py(), np.int64)) for c in range(2)]
-                    yield pa.RecordBatch.from_arrays([*one, pa.array(s.view(np.int64))], ["id", "component", "shingle"])
-
-        rows = landed(rows.mapInArrow(explode, "id long, component long, shingle long"), "near-shingles")
-        common = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        common = common.filter("x != y").select("shingle", F.lit(1).alias("c"))
-        counts = rows.join(common, "shingle", "left").groupBy("id").agg(F.count("*").alias("size"), F.count("c").alias("common"))
-        placed = placed.join(counts, "id")
-        smallest = placed.groupBy("key").agg(F.min("size").alias("smallest"))
-        other = F.greatest("smallest", F.col("size") * percent / 100)
-        placed = placed.join(smallest, "key").filter((100 + percent) * F.col("common") >= percent * (F.col("size") + other))
-        placed = placed.drop("smallest")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    placed = placed.join(mixed.select("key"), "key")
-    return placed if texts is None else landed(placed, "near-open")
+def _open_members(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (key, id, component) whose buckets hold several components."""
+    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    return placed.join(mixed.filter("x != y").select("key", "n"), "key")
 
 
 def _prints(texts: DataFrame, n: int) -> DataFrame:
-    """Per document (id, print): each shingle flips one of ``PRINT_BITS`` bits.
+    """Per document (id, size, print): the number of shingles, and bits.  Each shingle flips one of ``PRINT_BITS`` bits.
     So two prints differ in no more bits than their sets differ in shingles."""
 
     def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = []
+            sizes, prints = [], []
             for s in shingle_sets(batch.column(1), n):
                 hits = np.bincount((s % np.uint64(PRINT_BITS)).astype(np.int64), minlength=PRINT_BITS)
+                sizes.append(len(s))
                 prints.append(np.packbits((hits & 1).astype(np.uint8)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary())], ["id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary())], ["id", "size", "print"])
 
-    return texts.select("doc_id", "text").mapInArrow(flip, "id long, print binary")
+    return texts.select("doc_id", "text").mapInArrow(flip, "id long, size long, print binary")
 
 
 def _near_in_blocks(rest: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs (a, b) of one bucket but different components in ``rest`` (key, id,
-    component, size) whose prints leave a link possible."""
+    component, and n, the members of the bucket) whose prints leave a link possible."""
 
     def compare(block: pa.Table) -> pa.Table:
         ids, component, size, part = (block[c].to_numpy() for c in ("id", "component", "size", "part"))
@@ -207,8 +178,8 @@ def _near_in_blocks(rest: DataFrame, texts: DataFrame, n: int, percent: int) ->
 
     members = rest.select(F.col("id").alias("doc_id")).distinct()
     prints = landed(_prints(texts.join(members, "doc_id", "left_semi"), n), "near-prints")
-    parts = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    rows = rest.join(parts, "key").join(prints, "id").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    rows = rest.withColumn("parts", F.ceil(F.col("n") / BLOCK)).join(prints, "id")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     rows = rows.select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "id", "component", "size", "part", "print")
     return landed(rows.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long"), "near-pairs")
@@ -237,39 +208,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
         return pairs.filter(sizes & (estimated_similarity(F.col("low_a"), F.col("low_b")) >= percent / 100 - SLACK)).select("a", "b")
 
-    def rank(seed: int) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), "id").alias("rank"), F.col("id").alias("centre"))
-
     buckets = first.select("id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min(rank(0)).alias("c"), F.count("*").alias("n")).filter("n > 1")
+    shared = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(0), "id").alias("rank"), F.col("id").alias("centre"))).alias("c"), F.count("*").alias("n")).filter("n > 1")
     members = landed(buckets.join(shared.select("key", "c.centre"), "key"), "near-buckets")
     texts = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = landed(texts.dropDuplicates(["doc_id"]), "near-texts")
 
     links = _confirmed(likely(members.select(F.col("id").alias("a"), F.col("centre").alias("b"))), texts, n, percent)
-    members, before, last = members.select("key", "id"), None, False
-    while True:
-        found = components(links)
-        if last:
-            break
-        placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rest = _open_members(_open_members(placed), texts, n, percent)
-        sums = rest.groupBy("key").agg(
-            F.min(F.struct(1 - F.col("common") / F.col("size"), F.col("id").alias("centre"))).alias("c"),
-            F.count("*").alias("n"),
-        )
-        left = sums.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
-        if not left:
-            break
-        last = before is not None and left > before / 2
-        if last:
-            pairs = _near_in_blocks(rest, texts, n, percent)
-        else:
-            pairs = rest.join(sums.select("key", "c.centre"), "key").select(F.col("id").alias("a"), F.col("centre").alias("b"))
-        new = _confirmed(likely(pairs), texts, n, percent)
-        if last and new.isEmpty():
-            break
-        links, before = links.union(new), left
+    found = components(links)
+    placed = members.select("key", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rest = landed(_open_members(placed), "near-open")
+    new = _confirmed(likely(_near_in_blocks(rest, texts, n, percent)), texts, n, percent)
+    # Links between components are few; they are joined by their smallest ids.
+    for side in ("a", "b"):
+        new = new.join(found.toDF(side, f"c_{side}"), side, "left").withColumn(side, F.coalesce(f"c_{side}", side))
+    joined = components(new.select("a", "b")).toDF("component", "_j")
+    ids = found.union(new.select(F.explode(F.array("a", "b")).alias("id"), F.col("id").alias("component"))).distinct()
+    found = ids.join(joined, "component", "left").select("id", F.coalesce("_j", "component").alias("component"))
     classes = classes.join(found, "id", "left").select(F.col("digest").alias("_d"), F.coalesce("component", "id").alias("_c"))
     out = signed.select("doc_id", "n_shingles", "digest").join(classes, F.col("digest") == F.col("_d"), "left")
     component = F.coalesce("_c", "doc_id")
