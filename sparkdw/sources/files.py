@@ -67,20 +67,22 @@ def scan_fixed_width(spark: SparkSession, folder: str,
     """Quarterly fixed-width files as (rec_id, src_file, line) rows.
 
     Audit files beside them are skipped by the glob.  ``rec_id`` increases
-    with the file name (year, quarter) and then with the position of the
-    line in its file: the file rank comes from a one-row-per-file table
-    (bounded by the number of files, broadcast), the position from the
-    in-partition row id.
+    with the file name (year, quarter) and then with the position of the line:
+    the first byte of the part of the file that holds it, plus the number of
+    lines before it in that part.  Files may have up to 16 TB, in any number of
+    parts.
     """
     raw = (spark.read.option("pathGlobFilter", pattern).text(folder)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_name").alias("src_file"),
+                   F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_mid")))
-    files = raw.select("src_file").distinct()
+    parts = raw.groupBy("src_file", "_start").agg(F.min("_mid").alias("_first"))
+    files = parts.select("src_file").distinct()
     ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy("src_file")))
-    return raw.join(F.broadcast(ranked), "src_file").select(
+    return raw.join(parts.join(ranked, "src_file"), ["src_file", "_start"]).select(
         (F.shiftleft(F.col("_rank").cast("long"), 44)
-         + F.col("_mid").bitwiseAND(F.lit((1 << 44) - 1))).alias("rec_id"),
+         + F.col("_start") + F.col("_mid") - F.col("_first")).alias("rec_id"),
         "src_file", "line")
 
 

@@ -55,6 +55,23 @@ def test_fixed_width_round_trip(spark):
     assert dim.SPrating is None and dim.isLowGrade is None and dim.Status == "Active"
 
 
+def test_fixed_width_lines_keep_their_order_over_many_partitions(spark):
+    d = tempfile.mkdtemp(prefix="feed-")
+    names = ["FINWIRE2012Q1", "FINWIRE2012Q2"]
+    for name in names:
+        _write(d, name, "".join(f"{name} line {i:06d}\n" for i in range(1100)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "26")
+    try:
+        lines = files.scan_fixed_width(spark, d)
+        assert spark.read.text(d).rdd.getNumPartitions() > 2048
+        got = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.rec_id for r in got}) == 2200
+    assert [r.line for r in sorted(got)] == [f"{name} line {i:06d}" for name in names for i in range(1100)]
+
+
 XML = """<?xml version="1.0"?>
 <TPCDI:Actions xmlns:TPCDI="http://example.invalid/tpcdi">
 <TPCDI:Action ActionType="NEW" ActionTS="2010-01-01T09:00:00">
