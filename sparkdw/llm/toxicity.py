@@ -5,17 +5,23 @@ allowed but at a price, so an insult still resembles itself with letters put
 in, left out or spelled apart.  Nyström's method turns the kernel into a short
 vector: the similarities with a few landmark strings, whitened.
 
-Labels are given per document.  Words that stand in many different places of
-toxic documents and hardly elsewhere mark the passages that earn the label;
-these strings, and ordinary ones, are the machine's examples and landmarks.  A
-document scores as its worst string does, calibrated to a probability.
+Labels are given per document.  Words that stand in more places of toxic
+documents than chance explains, and hardly elsewhere, mark the passages that
+earn the label, however rare their language is; these strings, and ordinary
+ones, are the machine's examples and landmarks.
+
+Some insults prove much, others also turn up in harmless texts.  So each string
+that the machine finds counts by how much more often its like stands in toxic
+documents, and a document scores by the sum, for its length, as a probability.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +32,18 @@ from sparkdw.llm.tables import landed, read_table
 
 #: Labelled documents to learn from, of each class.
 SAMPLE = 3000
-#: Landmarks: insults, ordinary words, and ordinary words that resemble insults.
-INSULTS, ORDINARY, LOOKALIKES = 16, 4, 8
+#: An insult is a landmark unless it is this similar to one already.
+ALIKE = 0.7
+#: Other landmarks: ordinary words, and ordinary words that resemble insults.
+ORDINARY, LOOKALIKES = 4, 8
 #: Ordinary strings to learn from.
 EXAMPLES = 3000
 #: Price of each letter that a shared subsequence spans.
 DECAY = 0.5
 #: Longer strings are cut into overlapping pieces.
 MOST_LETTERS = 24
-#: Scores kept per task, for words that come again.
+#: Findings kept per task, for words that come again.
 CACHE = 400_000
-#: Larger margins, either way, count as this.
-MOST_MARGIN = 5.0
 #: From this score on a document counts as toxic.
 TOXIC = 0.3
 
@@ -110,16 +116,70 @@ def _own(words: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    marks: list[str]
+    marks: list[str]  # insults first
     weights: np.ndarray  # per landmark: whitening and the machine's weights in one
     bias: float
-    slope: float = 1.0
-    offset: float = 0.0
+    insults: int
+    worth: np.ndarray = field(default_factory=lambda: np.zeros(0))  # per insult among the landmarks
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0)  # slopes of evidence and evidence for its length, offset
 
     def margins(self, words: list[str]) -> np.ndarray:
         return similarities(words, self.marks) @ self.weights + self.bias
 
 
+class Finder:
+    """Finds the strings on the insults' side of a model.
+
+    A margin is a sum over the letter triples of a string, divided by the
+    string's norm.  So one table with a value per triple stands for all
+    landmarks, and few strings need the kernel itself.
+    """
+
+    def __init__(self, model: Model):
+        self.model = model
+        letters = sorted(set("".join(model.marks)))
+        self.code = np.zeros(ord(letters[-1]) + 2, np.int32)  # 0: in no landmark
+        self.code[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.n = len(letters) + 1
+        own = [float(np.sqrt(_own(_codes([m], len(m)))[0])) for m in model.marks]
+        pairs, values = {}, []
+        for mark, weight, norm in zip(model.marks, model.weights.tolist(), own):
+            codes = self.code[[ord(c) for c in mark]].tolist()
+            for i, j, k in combinations(range(len(mark)), 3):
+                pair = pairs.setdefault(codes[i] * self.n + codes[j], len(pairs) + 1)
+                values.append((pair * self.n + codes[k], weight / max(norm, 1e-9) * DECAY ** (k - i + 1)))
+        self.pairs = np.zeros(self.n**2, np.int32)
+        self.pairs[list(pairs)] = list(pairs.values())
+        at, value = zip(*values)
+        self.values = np.bincount(at, value, (len(pairs) + 1) * self.n).astype(np.float32)
+
+    def _possible(self, words: list[str]) -> np.ndarray:
+        """Which ``words``, all of one length, may have a margin above 0."""
+        length = len(words[0])
+        codes = self.code[np.minimum(_codes(words, length), len(self.code) - 1)]
+        total, least = np.zeros(len(words), np.float32), 0.0
+        for i, j in combinations(range(length - 1), 2):
+            row = self.pairs[codes[i] * self.n + codes[j]] * self.n
+            price = (DECAY ** np.arange(j - i + 2, length - i + 1)).astype(np.float32)
+            total += price @ self.values[row + codes[j + 1 :]]
+            least += float(price @ price)
+        # No string of this length has a smaller norm than one of different letters.
+        return total > -self.model.bias * np.sqrt(least) - 1e-4 if self.model.bias < 0 else np.ones(len(words), bool)
+
+    def __call__(self, words: list[str]) -> dict[str, int]:
+        """The insults among ``words``, each with the landmark it is most like."""
+        lengths: dict[int, list[str]] = {}
+        for w in words:
+            lengths.setdefault(len(w), []).append(w)
+        some = [w for part in lengths.values() for w in np.array(part, object)[self._possible(part)]]
+        if not some:
+            return {}
+        alike = similarities(some, self.model.marks)
+        near = alike[:, : self.model.insults].argmax(axis=1)
+        found = alike @ self.model.weights + self.model.bias > 0
+        return {w: int(k) for w, k, f in zip(some, near, found) if f}
+
+
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton steps,
     each halved until the loss falls."""
@@ -145,7 +205,11 @@ def fit_strings(insults: list[str], ordinary: list[str], lookalikes: list[str] =
     """The machine that tells ``insults`` from ``ordinary`` strings and from
     ``lookalikes``, most deceptive first.  Insults are learned with a letter put
     in at each place as well."""
-    marks = list(dict.fromkeys(insults[:INSULTS] + ordinary[:ORDINARY] + [*lookalikes[:LOOKALIKES]]))
+    alike, chosen = similarities(insults, insults), [0]
+    for i in range(1, len(insults)):
+        if alike[i, chosen].max() < ALIKE:
+            chosen.append(i)
+    marks = list(dict.fromkeys([insults[i] for i in chosen] + ordinary[:ORDINARY] + [*lookalikes[:LOOKALIKES]]))
     ordinary = list(dict.fromkeys([*lookalikes, *ordinary]))
     varied = [w[:i] + "x" + w[i:] for w in insults for i in range(1, len(w))]
     words = insults + varied + ordinary
@@ -156,29 +220,43 @@ def fit_strings(insults: list[str], ordinary: list[str], lookalikes: list[str] =
     n = len(insults) + len(varied)
     y = np.r_[np.ones(n), -np.ones(len(ordinary))]
     w = _machine(x, y, np.r_[np.full(n, 1 / n), np.full(len(ordinary), 1 / max(1, len(ordinary)))] * len(y))
-    return Model(marks, (whiten @ w[:-1]).astype(np.float32), float(w[-1]))
+    return Model(marks, (whiten @ w[:-1]).astype(np.float32), float(w[-1]), len(chosen))
 
 
-def _worst(docs: DataFrame, model: Model, name: str) -> DataFrame:
-    """``docs`` (with text last) with the largest margin of a text's strings
-    instead of the text; a text without strings has the lowest margin."""
-    names = [*docs.columns[:-1], name]
+def _lookalikes(words: DataFrame, model: Model) -> list[str]:
+    """Those of ``words`` that look most like insults to ``model``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        for batch in batches:
+            margins = model.margins(batch.column(0).to_pylist()) if batch.num_rows else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(margins, pa.float32())], ["word", "margin"])
+
+    rows = words.select("word").mapInArrow(score, "word string, margin float")
+    return [r["word"] for r in rows.orderBy(F.desc("margin"), "word").limit(EXAMPLES).collect()]
+
+
+def _found(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` (with text last) with ``n``, the number of a text's strings, and
+    ``found``, the landmark of each insult among them, instead of the text."""
+    names = [*docs.columns[:-1], "n", "found"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, known, insults = Finder(model), set(), {}
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [set(strings(t or "")) for t in part.column(part.num_columns - 1).to_pylist()]
+                texts = [strings(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
                 if len(known) > CACHE:
-                    known.clear()
-                new = list(set().union(*texts).difference(known))
-                known.update(zip(new, model.margins(new).tolist()) if new else ())
-                worst = [max(map(known.__getitem__, t), default=-MOST_MARGIN) for t in texts]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(worst, pa.float64())], names)
+                    known, insults = set(), {}
+                new = set().union(*texts) - known
+                known |= new
+                insults |= finder(list(new))
+                found = [[insults[w] for w in t if w in insults] for t in texts]
+                columns = [pa.array(map(len, texts), pa.int64()), pa.array(found, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names)
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1])
-    return docs.mapInArrow(score, f"{kept}, {name} double")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields[:-1])
+    return docs.mapInArrow(find, f"{kept}n long, found array<int>")
 
 
 def telling_strings(labelled: DataFrame) -> DataFrame:
@@ -216,14 +294,15 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
     sample = landed(sample, "toxicity-sample")
     words = landed(telling_strings(sample), "toxicity-words")
     # How much more often a word stands in toxic texts than chance would have it.
-    n = words.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
+    n = words.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.count("*").alias("words")).first()
     if not n["toxic"] or not n["other"]:
         return None
     usual = n["toxic"] / (n["toxic"] + n["other"])
     excess = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("other")) * usual))
     top = words.filter(F.col("toxic") > 4 * F.col("other")).withColumn("excess", excess)
-    top = top.orderBy(F.desc("excess"), "word").limit(4 * INSULTS).collect()
-    insults = [r["word"] for r in top if r["excess"] >= 0.2 * top[0]["excess"]]
+    # Chance alone lets about one of all words get as far as the logarithm of their number.
+    chance = F.least(F.lit(math.log(n["words"])), F.lit(top.agg(F.max("excess")).first()[0]))
+    insults = [r["word"] for r in top.filter(F.col("excess") >= chance).orderBy(F.desc("excess"), "word").collect()]
     common = words.filter(F.col("toxic") <= 4 * F.col("other")).orderBy(F.desc("other"), "word").limit(EXAMPLES // 2)
     others = words.filter("toxic = 0").orderBy(F.xxhash64("word")).limit(EXAMPLES // 2)
     ordinary = list(dict.fromkeys(r["word"] for part in (common, others) for r in part.collect()))
@@ -231,25 +310,31 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
         return None
     model = fit_strings(insults, ordinary)
     # Learn again, with the ordinary words that look most like insults so far.
-    rest = words.filter(F.col("toxic") <= 4 * F.col("other")).select("word", F.col("word").alias("text"))
-    hard = _worst(rest, model, "margin").orderBy(F.desc("margin"), "word").limit(EXAMPLES)
-    model = fit_strings(insults, ordinary, [r["word"] for r in hard.collect()])
-    scored = _worst(sample, model, "margin").collect()
-    margin, toxic = np.array([r["margin"] for r in scored]), np.array([r["toxic"] for r in scored])
+    rest = words.filter(F.col("toxic") <= 4 * F.col("other"))
+    model = fit_strings(insults, ordinary, _lookalikes(rest, model))
+    rows = _found(sample, model).collect()
+    toxic, length = np.array([r["toxic"] for r in rows]), np.array([r["n"] for r in rows])
+    times = np.array([np.bincount(r["found"], minlength=model.insults) for r in rows])
+    # How much more often, on a logarithmic scale, a landmark's like stands in toxic texts.
+    rates = [np.log((times[toxic == k].sum(axis=0) + 0.5) / max(1, length[toxic == k].sum())) for k in (0, 1)]
+    model.worth = np.maximum(rates[1] - rates[0], 0)
     # Both classes weigh as in all labelled rows, not as in the sample.
     weight = np.where(toxic == 1, sizes[1] / max(1, toxic.sum()), sizes[0] / max(1, (1 - toxic).sum()))
-    model.slope, model.offset = _calibrated(np.clip(margin, -MOST_MARGIN, MOST_MARGIN), toxic, weight / weight.sum())
+    evidence = times @ model.worth
+    x = np.c_[np.log1p(evidence), evidence / np.sqrt(length + 1)]
+    model.curve = _calibrated(x, toxic, weight / weight.sum())
     return model
 
 
-def _calibrated(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to probabilities."""
-    z, w = np.c_[x, np.ones(len(x))], np.zeros(2)
+def _calibrated(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    """Slopes and offset of the logistic curve from the columns of ``x`` to probabilities."""
+    z = np.c_[x, np.ones(len(x))]
+    w, ridge = np.zeros(z.shape[1]), 1e-4
     for _ in range(100):
         p = 1 / (1 + np.exp(-z @ w))
-        step = np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + 1e-4 * np.eye(2), z.T @ (weight * (y - p)) - 1e-4 * w)
-        w = w + np.clip(step, -2, 2)
-    return float(w[0]), float(w[1])
+        curved = (z * (weight * p * (1 - p))[:, None]).T @ z + ridge * np.eye(len(w))
+        w = w + np.clip(np.linalg.solve(curved, z.T @ (weight * (y - p)) - ridge * w), -2, 2)
+    return tuple(w.tolist())
 
 
 def scored(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -257,9 +342,12 @@ def scored(docs: DataFrame, model: Model | None) -> DataFrame:
     which must come last.  Without a model every score is 0."""
     if model is None:
         return docs.drop("text").withColumn("score", F.lit(0.0))
-    margin = F.least(F.greatest("margin", F.lit(-MOST_MARGIN)), F.lit(MOST_MARGIN))
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * margin + model.offset)))
-    return _worst(docs, model, "margin").withColumn("score", score).drop("margin")
+    worth = F.array(*map(F.lit, model.worth.tolist()))
+    evidence = F.aggregate("found", F.lit(0.0), lambda total, k: total + F.get(worth, k))
+    more, denser, offset = model.curve
+    rows = _found(docs, model).withColumn("found", evidence)
+    sure = more * F.log1p("found") + denser * F.col("found") / F.sqrt(F.col("n") + 1) + offset
+    return rows.withColumn("score", 1 / (1 + F.exp(-sure))).drop("n", "found")
 
 
 def toxic_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
