@@ -35,7 +35,7 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 1.0),
 }
 #: A cutoff lies this many times above the median of a group, and at least as
-#: many times the distance between its median and its upper quartile.
+#: many times the distance between its lower quartile and its median.
 SPREAD = 4.0
 
 
@@ -157,8 +157,10 @@ def cutoffs(sketch: DataFrame) -> DataFrame:
     measure that still passes.
 
     On the logarithmic scale of the buckets, a cutoff lies above the group's
-    median by ``SPREAD`` times its distance to the upper quartile, and by a
+    median by ``SPREAD`` times its distance to the lower quartile, and by a
     factor of ``SPREAD`` at least, so a group without outliers loses nothing.
+    Junk has high values; below the median there is none while it makes up less
+    than half of a group, so it doesn't widen the limits that it is held to.
     """
     group = Window.partitionBy("lang", "source", "measure")
     share = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
@@ -167,11 +169,11 @@ def cutoffs(sketch: DataFrame) -> DataFrame:
         .groupBy("lang", "source", "measure")
         .agg(
             F.min(F.when(F.col("share") >= 0.5, F.col("bucket"))).alias("median"),
-            F.min(F.when(F.col("share") >= 0.75, F.col("bucket"))).alias("quartile"),
+            F.min(F.when(F.col("share") >= 0.25, F.col("bucket"))).alias("quartile"),
         )
     )
     least = math.log(SPREAD) / math.log(BUCKET_RATIO)
-    reach = F.greatest(SPREAD * (F.col("quartile") - F.col("median")), F.lit(least))
+    reach = F.greatest(SPREAD * (F.col("median") - F.col("quartile")), F.lit(least))
     top = quantiles.withColumn("top", F.col("median") + reach)
     return top.groupBy("lang", "source").agg(
         F.struct(*[F.max(F.when(F.col("measure") == k, F.col("top"))).alias(k) for k in MEASURES]).alias("most")
