@@ -24,7 +24,7 @@ from sparkdw.llm.tables import landed, read_table
 
 #: Errors allowed per character of an item.
 ERROR_RATE = 0.08
-#: Shorter items are no evidence; they never match.
+#: Shorter items must occur without errors, and not as a part of longer words.
 LEAST_CHARS = 30
 #: Characters of the items searched in one pass.
 BLOCK_CHARS = 1_000_000
@@ -65,11 +65,16 @@ def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(text[max(0, i - 1) : i].isalnum() and text[i : i + 1].isalnum() for i in (start, end))
+
+
 class Items:
     """A block of test items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float = ERROR_RATE):
-        self.items = [(key, text, int(len(text) * rate)) for key, text in items]
+        self.items = [(key, text, int(len(text) * rate) if len(text) >= LEAST_CHARS else 0) for key, text in items]
         pieces = defaultdict(list)
         for i, (_, text, most) in enumerate(self.items):
             cuts = [len(text) * j // (most + 1) for j in range(most + 2)]
@@ -91,6 +96,10 @@ class Items:
         found = []
         for i, places in begins.items():
             key, item, most = self.items[i]
+            if len(item) < LEAST_CHARS:
+                whole = [a for a in places if _whole_words(text, a, a + len(item))]
+                found += [(key, 0, min(whole), min(whole) + len(item))] if whole else []
+                continue
             best, window = None, None
             for place in [*sorted(places), None]:
                 if window and (place is None or place - most > window[1]):
@@ -114,7 +123,7 @@ def blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[list[tupl
     """The items (item_id, text) in blocks of about ``chars`` characters; the
     driver holds one block at a time."""
     block, n = [], 0
-    for key, text in benchmark.select("item_id", "text").filter(F.length("text") >= LEAST_CHARS).toLocalIterator():
+    for key, text in benchmark.select("item_id", "text").filter(F.col("text").rlike(r"\S")).toLocalIterator():
         block.append((key, plain(text)))
         n += len(text)
         if n >= chars:
@@ -126,7 +135,7 @@ def blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[list[tupl
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, errors, start, end) for every test item that occurs in
-    a document, at its best occurrence.  Null and short items never match."""
+    a document, at its best occurrence.  Null and blank items never match."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, errors long, start long, end long"
     found = docs.sparkSession.createDataFrame([], schema)
