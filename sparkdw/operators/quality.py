@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import landed
 from ..sources.tables import batch_date
 
 MESSAGE_COLUMNS = (
@@ -58,13 +59,18 @@ def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_distinct(F.filter(flagged, lambda x: x.isNotNull())))
 
 
+def checked(df: DataFrame, rules: Sequence[tuple[str, Column]], out: str = "rules") -> DataFrame:
+    """``df`` with the sorted names of the rules that each row breaks, computed once."""
+    return landed(df.withColumn(out, broken_rules(rules)), "checked")
+
+
 def conform(df: DataFrame, rules: Sequence[tuple[str, Column]], out: str = "rules"):
     """Split ``df`` into (valid rows, rejects with a ``rules`` array).
 
-    The rule array is computed once; both outputs are filters of the same
-    projection, so a cached or checkpointed input is scanned once per use.
+    The checked rows are written once, and both outputs read them from there, so
+    the plan behind ``df`` runs once for the table, its rejects and its messages.
     """
-    tagged = df.withColumn(out, broken_rules(rules))
+    tagged = checked(df, rules, out)
     valid = tagged.filter(F.size(out) == 0).drop(out)
     rejects = tagged.filter(F.size(out) > 0)
     return valid, rejects

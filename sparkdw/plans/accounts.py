@@ -21,7 +21,8 @@ from ..sources.actions import ACCOUNT_EVENTS, flatten_actions
 from ..sources.tables import last_batch, read_feed
 from .common import Loaded
 from .customers import customer_dimensions, customer_versions_full, with_customer_keys
-from .code_tables import load_dim_broker
+from .code_tables import dim_broker
+from .store import published
 
 ORDER = ("batch_id", "action_ts", "action_seq")
 KEYS = ("AccountID",)
@@ -117,18 +118,18 @@ def build_dim_account(actions: DataFrame, customers: DataFrame, brokers: DataFra
 def dim_account(spark: SparkSession, feed_dir: str) -> Loaded:
     actions = read_feed(spark, feed_dir, "customer_actions")
     customers = with_customer_keys(customer_versions_full(spark, feed_dir))
-    return build_dim_account(actions, customers, load_dim_broker(spark, feed_dir))
+    return build_dim_account(actions, customers, dim_broker(spark, feed_dir).table)
 
 
 def load_dim_account(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimAccount: type-2 account versions with broker and customer keys."""
-    return dim_account(spark, feed_dir).table.select(*DIM_ACCOUNT_COLUMNS)
+    return published("DimAccount", dim_account(spark, feed_dir), columns=DIM_ACCOUNT_COLUMNS)
 
 
 # ----------------------------------------------------------- incremental
 
 def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
-                        customers_after: DataFrame, brokers: DataFrame) -> DataFrame:
+                        customers_after: DataFrame, brokers: DataFrame) -> Loaded:
     """DimAccount (with helper columns) after one more batch.
 
     The history of touched accounts is replayed, versions that were rejected
@@ -154,26 +155,31 @@ def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
     new = new.join(cur_cust, F.col("OwnerID") == F.col("_cid"), "left").drop("_cid") \
              .withColumn("BatchID", F.lit(batch_id))
     cols = [*DIM_ACCOUNT_COLUMNS, "OwnerID", "BrokerID", "action_ts", "action_seq"]
-    new_valid, _rejects = conform(new.select(*cols), account_rules())
+    new_valid, rejects = conform(new.select(*cols), account_rules())
     first_new = new.groupBy("AccountID").agg(F.min("EffectiveDate").alias("_close"))
     old = dim.join(first_new, "AccountID", "left").withColumns({
         "EndDate": F.when(F.col("IsCurrent") & F.col("_close").isNotNull(), F.col("_close"))
                     .otherwise(F.col("EndDate")),
         "IsCurrent": F.col("IsCurrent") & F.col("_close").isNull(),
     }).drop("_close")
-    return old.select(*cols).unionByName(new_valid.select(*cols))
+    return Loaded(old.select(*cols).unionByName(new_valid.select(*cols)), rejects)
 
 
-def account_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, DataFrame]:
-    """DimAccount (with helper columns) after each batch 1..``batch_id``, checkpointed."""
+def account_loads(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, Loaded]:
+    """DimAccount (with helper columns, checkpointed) and rejects of each batch 1..``batch_id``."""
     actions = read_feed(spark, feed_dir, "customer_actions")
-    brokers = checkpointed(load_dim_broker(spark, feed_dir))
+    brokers = checkpointed(dim_broker(spark, feed_dir).table)
     customers = customer_dimensions(spark, feed_dir, batch_id)
-    states = {1: checkpointed(build_dim_account(actions, customers[1], brokers).table)}
+    loads = {1: build_dim_account(actions, customers[1], brokers)}
     for b in range(2, batch_id + 1):
-        states[b] = checkpointed(apply_account_batch(states[b - 1], actions, b, customers[b],
-                                        brokers))
-    return states
+        loads[b] = apply_account_batch(loads[b - 1].table, actions, b, customers[b], brokers)
+        loads[b].table = checkpointed(loads[b].table)
+    return loads
+
+
+def account_dimensions(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int, DataFrame]:
+    """DimAccount (with helper columns) after each batch 1..``batch_id``."""
+    return {b: loaded.table for b, loaded in account_loads(spark, feed_dir, batch_id).items()}
 
 
 def account_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -> DataFrame:
@@ -183,7 +189,7 @@ def account_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int) -
 def update_dim_account(spark: SparkSession, feed_dir: str, batch_id: int | None = None) -> DataFrame:
     """The whole DimAccount after an incremental batch (default: the last)."""
     n = batch_id or last_batch(spark, feed_dir)
-    return account_dimension_after(spark, feed_dir, n).select(*DIM_ACCOUNT_COLUMNS)
+    return published("DimAccount", account_loads(spark, feed_dir, n)[n], n, DIM_ACCOUNT_COLUMNS)
 
 
 # ------------------------------------------------------- SQL statements for DuckDB

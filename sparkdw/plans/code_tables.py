@@ -14,6 +14,7 @@ from ..operators.quality import conform, counters, max_width, not_null
 from ..operators.scd import assign_surrogate_keys
 from ..sources.tables import END_OF_TIME, FIRST_CALENDAR_DAY, read_feed
 from .common import Loaded
+from .store import published
 
 BROKER_JOB_CODE = 314
 
@@ -56,22 +57,22 @@ def tax_rate(spark: SparkSession, feed_dir: str) -> Loaded:
 
 def load_status_type(spark: SparkSession, feed_dir: str) -> DataFrame:
     """StatusType from the STATUS code list."""
-    return status_type(spark, feed_dir).table
+    return published("StatusType", status_type(spark, feed_dir))
 
 
 def load_trade_type(spark: SparkSession, feed_dir: str) -> DataFrame:
     """TradeType from the TRADE_TYPE code list."""
-    return trade_type(spark, feed_dir).table
+    return published("TradeType", trade_type(spark, feed_dir))
 
 
 def load_industry(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Industry from the INDUSTRY code list."""
-    return industry(spark, feed_dir).table
+    return published("Industry", industry(spark, feed_dir))
 
 
 def load_tax_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """TaxRate, typed and checked."""
-    return tax_rate(spark, feed_dir).table
+    return published("TaxRate", tax_rate(spark, feed_dir))
 
 
 LOAD_STATUS_TYPE_SQL = """
@@ -137,7 +138,7 @@ def dim_broker(spark: SparkSession, feed_dir: str, effective: Column | None = No
 
 def load_dim_broker(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimBroker from the HR file."""
-    return dim_broker(spark, feed_dir).table
+    return published("DimBroker", dim_broker(spark, feed_dir))
 
 
 LOAD_DIM_BROKER_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import all_digits, classify_rating, rating_is_valid
 
-from ..operators.quality import conform, counters, max_width, messages, not_null
+from ..operators.quality import checked, conform, counters, max_width, messages, not_null
 from ..operators.scd import assign_surrogate_keys, close_versions
 from ..sources.finwire import (
     PARSE_FINWIRE_CMP_SQL, PARSE_FINWIRE_FIN_SQL, PARSE_FINWIRE_SEC_SQL, clean_line,
@@ -21,6 +21,7 @@ from ..sources.finwire import (
 )
 from ..sources.tables import read_feed
 from .common import Loaded, codes, decode
+from .store import logged, published
 
 DIM_COMPANY_COLUMNS = (
     "SK_CompanyID", "CompanyID", "Status", "Name", "Industry", "SPrating", "isLowGrade",
@@ -69,10 +70,10 @@ def build_dim_company(cmp: DataFrame, status_codes: DataFrame, industry_codes: D
     )
     df = close_versions(df, ["CompanyID"], ["PTS", "rec_id"])
     df = assign_surrogate_keys(df, ["CompanyID", "PTS", "rec_id"], "SK_CompanyID")
-    table = df.select(*DIM_COMPANY_COLUMNS)
-    _valid, rejects = conform(table, [not_null("CompanyID"), *_column_rules(DIM_COMPANY_CHECKS)])
+    rules = [not_null("CompanyID"), *_column_rules(DIM_COMPANY_CHECKS)]
+    table = checked(df.select(*DIM_COMPANY_COLUMNS), rules)
     alerts = invalid_rating_alerts(cmp, batch_id)
-    return Loaded(table, rejects, [alerts])
+    return Loaded(table.drop("rules"), table.filter(F.size("rules") > 0), [alerts])
 
 
 def invalid_rating_alerts(cmp: DataFrame, batch_id: int = 1) -> DataFrame:
@@ -92,12 +93,12 @@ def dim_company(spark: SparkSession, feed_dir: str) -> Loaded:
 
 def load_dim_company(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimCompany: type-2 versions per CIK with decoded codes and rating class."""
-    return dim_company(spark, feed_dir).table
+    return published("DimCompany", dim_company(spark, feed_dir))
 
 
 def alert_invalid_rating(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One alert per company record with an invalid or blank S&P rating."""
-    return invalid_rating_alerts(finwire_records(spark, feed_dir, "CMP"))
+    return logged("alert_invalid_rating", invalid_rating_alerts(finwire_records(spark, feed_dir, "CMP")))
 
 
 # ------------------------------------------------------------ company links
@@ -153,7 +154,7 @@ def resolve_company(
 def security_company_link(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each security record's company version, resolved by id or by name."""
     sec = finwire_records(spark, feed_dir, "SEC")
-    comp = load_dim_company(spark, feed_dir)
+    comp = dim_company(spark, feed_dir).table
     res = resolve_company(sec.select("rec_id", "Symbol", "PTS", "CoNameOrCIK"), comp)
     return res.select(
         "rec_id", "Symbol", F.to_date("PTS").alias("post_date"), "matched_by",
@@ -193,24 +194,23 @@ def build_dim_security(sec: DataFrame, status_codes: DataFrame, companies: DataF
     )
     df = close_versions(df, ["Symbol"], ["PTS", "rec_id"])
     df = assign_surrogate_keys(df, ["Symbol", "PTS", "rec_id"], "SK_SecurityID")
-    full = df.select(*DIM_SECURITY_COLUMNS)
     rules = [not_null("SK_CompanyID", "company_missing"), *_column_rules(DIM_SECURITY_CHECKS),
              not_null("SharesOutstanding"), not_null("FirstTrade"),
              not_null("FirstTradeOnExchange"), not_null("Dividend")]
-    _valid, rejects = conform(full, rules)
-    table = full.filter(F.col("SK_CompanyID").isNotNull())
-    return Loaded(table, rejects, [])
+    full = checked(df.select(*DIM_SECURITY_COLUMNS), rules)
+    table = full.filter(F.col("SK_CompanyID").isNotNull()).drop("rules")
+    return Loaded(table, full.filter(F.size("rules") > 0))
 
 
 def dim_security(spark: SparkSession, feed_dir: str, companies: DataFrame | None = None) -> Loaded:
-    companies = companies if companies is not None else load_dim_company(spark, feed_dir)
+    companies = companies if companies is not None else dim_company(spark, feed_dir).table
     return build_dim_security(finwire_records(spark, feed_dir, "SEC"),
                               codes(spark, feed_dir, "STATUS"), companies)
 
 
 def load_dim_security(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimSecurity: type-2 versions per symbol tied to the company version in force."""
-    return dim_security(spark, feed_dir).table
+    return published("DimSecurity", dim_security(spark, feed_dir))
 
 
 FINANCIAL_COLUMNS = (
@@ -243,13 +243,13 @@ def build_financial(fin: DataFrame, companies: DataFrame) -> Loaded:
 
 
 def financial(spark: SparkSession, feed_dir: str, companies: DataFrame | None = None) -> Loaded:
-    companies = companies if companies is not None else load_dim_company(spark, feed_dir)
+    companies = companies if companies is not None else dim_company(spark, feed_dir).table
     return build_financial(finwire_records(spark, feed_dir, "FIN"), companies)
 
 
 def load_financial(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Financial: quarterly filings tied to the company version in force at posting."""
-    return financial(spark, feed_dir).table.select(*FINANCIAL_COLUMNS)
+    return published("Financial", financial(spark, feed_dir), columns=FINANCIAL_COLUMNS)
 
 
 def trailing_eps_by_company(fin_rows: DataFrame, key: str = "CompanyID") -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from ..functions.scalars import format_phone, marketing_nameplate, match_key
 
-from ..operators.quality import conform, counters, max_width, messages
+from ..operators.quality import checked, conform, counters, max_width, messages
 from ..operators.scd import assign_surrogate_keys, replay_versions
 from ..sources.actions import customer_rows
 from ..sources.tables import batch_date, last_batch, read_feed
 from .common import Loaded
+from .store import logged, published, quarantined
 
 ORDER = ("batch_id", "action_ts", "action_seq")
 KEYS = ("CustomerID",)
@@ -219,7 +220,7 @@ def customer_rules() -> list[tuple[str, Column]]:
 def conform_customer_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer versions breaking the dimension's constraints, with the rules broken."""
     _valid, rejects = conform(customer_versions_full(spark, feed_dir), customer_rules())
-    return rejects.select("CustomerID", "Seq", "rules")
+    return quarantined("conform_customer_versions", rejects.select("CustomerID", "Seq", "rules"))
 
 
 # ----------------------------------------------------------- alerts, counters
@@ -238,18 +239,18 @@ def tier_alerts(actions: DataFrame) -> DataFrame:
     return messages(bad, F.col("batch_id"), "DimCustomer", "Invalid customer tier", data)
 
 
-def _dob_flags(actions: DataFrame):
+def _dob_flags(actions: DataFrame, dates: dict | None = None):
     dob = F.try_to_date(F.col("customer.c_dob"), "yyyy-MM-dd")
-    bdate = batch_date(F.col("batch_id"))
+    bdate = batch_date(F.col("batch_id"), dates)
     too_old = dob < F.add_months(bdate, -1200)
     too_young = dob > bdate
     return dob, too_old, too_young
 
 
-def dob_alerts(actions: DataFrame) -> DataFrame:
+def dob_alerts(actions: DataFrame, dates: dict | None = None) -> DataFrame:
     """'DOB out of range' per NEW or UPDCUST with a birth date in the future
     or more than 100 years before the batch date."""
-    dob, too_old, too_young = _dob_flags(actions)
+    dob, too_old, too_young = _dob_flags(actions, dates)
     bad = actions.filter(F.col("action_type").isin("NEW", "UPDCUST") & dob.isNotNull()
                          & (too_old | too_young))
     data = F.concat(F.lit("C_ID = "), F.col("customer.c_id").cast("string"),
@@ -259,12 +260,12 @@ def dob_alerts(actions: DataFrame) -> DataFrame:
 
 def alert_invalid_tier(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Alerts for customer actions that set a tier other than 1, 2 or 3."""
-    return tier_alerts(read_feed(spark, feed_dir, "customer_actions"))
+    return logged("alert_invalid_tier", tier_alerts(read_feed(spark, feed_dir, "customer_actions")))
 
 
 def alert_dob_range(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Alerts for customer actions with a birth date out of range."""
-    return dob_alerts(read_feed(spark, feed_dir, "customer_actions"))
+    return logged("alert_dob_range", dob_alerts(read_feed(spark, feed_dir, "customer_actions")))
 
 
 def customer_counters(actions: DataFrame) -> DataFrame:
@@ -325,10 +326,10 @@ def build_dim_customer(actions: DataFrame, rates: DataFrame, prospects: DataFram
     v = with_customer_keys(v)
     v = tax_rates_of(phones(v), rates)
     v = enrich_current(v, prospects.filter(F.col("batch_id") == batch_id))
-    table = v.select(*DIM_CUSTOMER_COLUMNS, "Seq", "_dob_text", *STATE_EXTRAS)
-    _valid, rejects = conform(table, customer_rules())
+    table = checked(v.select(*DIM_CUSTOMER_COLUMNS, "Seq", "_dob_text", *STATE_EXTRAS), customer_rules())
+    rejects = table.filter(F.size("rules") > 0)
     batch_actions = actions.filter(F.col("batch_id") == batch_id)
-    return Loaded(table.drop("_dob_text"), rejects.drop("_dob_text", *STATE_EXTRAS),
+    return Loaded(table.drop("_dob_text", "rules"), rejects.drop("_dob_text", *STATE_EXTRAS),
                   [tier_alerts(batch_actions), dob_alerts(batch_actions)])
 
 
@@ -342,10 +343,11 @@ def dim_customer_from_state(state: DataFrame, rates: DataFrame, prospects: DataF
 
 def load_dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimCustomer of the historical batch with all enrichments."""
-    return build_dim_customer(
+    loaded = build_dim_customer(
         read_feed(spark, feed_dir, "customer_actions"), read_feed(spark, feed_dir, "tax_rates"),
         read_feed(spark, feed_dir, "prospects"),
-    ).table.drop("Seq", *STATE_EXTRAS)
+    )
+    return published("DimCustomer", loaded, columns=DIM_CUSTOMER_COLUMNS)
 
 
 # ----------------------------------------------------------- incremental
@@ -416,7 +418,9 @@ def customer_dimension_after(spark: SparkSession, feed_dir: str, batch_id: int)
 def update_dim_customer(spark: SparkSession, feed_dir: str, batch_id: int | None = None) -> DataFrame:
     """The whole customer dimension after an incremental batch (default: the last)."""
     n = batch_id or last_batch(spark, feed_dir)
-    return customer_dimension_after(spark, feed_dir, n).select(*DIM_CUSTOMER_CORE)
+    actions = read_feed(spark, feed_dir, "customer_actions").filter(F.col("batch_id") == n)
+    loaded = Loaded(customer_dimension_after(spark, feed_dir, n), messages=[tier_alerts(actions), dob_alerts(actions)])
+    return published("DimCustomer", loaded, n, DIM_CUSTOMER_CORE)
 
 
 # ------------------------------------------------------- SQL statements for DuckDB

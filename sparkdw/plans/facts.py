@@ -21,6 +21,7 @@ from .cash import balances_by_day
 from .common import Loaded
 from .companies import dim_security
 from .customers import customer_versions_full, with_customer_keys
+from .store import published
 from .trades import dim_trade
 
 # ------------------------------------------------------------------ cash
@@ -61,7 +62,7 @@ def fact_cash_balances(spark: SparkSession, feed_dir: str,
 
 def load_fact_cash_balances(spark: SparkSession, feed_dir: str) -> DataFrame:
     """FactCashBalances of the historical batch."""
-    return fact_cash_balances(spark, feed_dir).table
+    return published("FactCashBalances", fact_cash_balances(spark, feed_dir))
 
 
 # ------------------------------------------------------------------ holdings
@@ -99,7 +100,7 @@ def fact_holdings(spark: SparkSession, feed_dir: str, trades: DataFrame | None =
 
 def load_fact_holdings(spark: SparkSession, feed_dir: str) -> DataFrame:
     """FactHoldings of the historical batch."""
-    return fact_holdings(spark, feed_dir).table
+    return published("FactHoldings", fact_holdings(spark, feed_dir))
 
 
 def current_positions(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def fact_watches(spark: SparkSession, feed_dir: str, customers: DataFrame | None
 
 def load_fact_watches(spark: SparkSession, feed_dir: str) -> DataFrame:
     """FactWatches of the historical batch."""
-    return fact_watches(spark, feed_dir).table
+    return published("FactWatches", fact_watches(spark, feed_dir))
 
 
 def watch_counters(watches: DataFrame) -> DataFrame:

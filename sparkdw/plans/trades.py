@@ -21,6 +21,7 @@ from .accounts import account_owners, dim_account
 from .common import Loaded, codes, decode
 from .companies import dim_security
 from .customers import customer_versions_full
+from .store import logged, published, quarantined
 
 DIM_TRADE_COLUMNS = (
     "TradeID", "SK_BrokerID", "SK_CreateDateID", "SK_CreateTimeID", "SK_CloseDateID",
@@ -118,12 +119,12 @@ def _batch1_with_history(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def alert_trade_commission(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Alerts for batch-1 trades whose commission exceeds the trade value."""
-    return charge_alerts(_batch1_with_history(spark, feed_dir))[0]
+    return logged("alert_trade_commission", charge_alerts(_batch1_with_history(spark, feed_dir))[0])
 
 
 def alert_trade_fee(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Alerts for batch-1 trades whose fee exceeds the trade value."""
-    return charge_alerts(_batch1_with_history(spark, feed_dir))[1]
+    return logged("alert_trade_fee", charge_alerts(_batch1_with_history(spark, feed_dir))[1])
 
 
 def _alert_sql(col: str, text: str, tag: str) -> str:
@@ -206,7 +207,7 @@ def dim_trade(spark: SparkSession, feed_dir: str, securities: DataFrame | None =
 
 def load_dim_trade(spark: SparkSession, feed_dir: str) -> DataFrame:
     """DimTrade: one row per batch-1 trade with milestones and dimension keys."""
-    return dim_trade(spark, feed_dir).table
+    return published("DimTrade", dim_trade(spark, feed_dir))
 
 
 # ------------------------------------------------------------------ checks
@@ -242,7 +243,8 @@ def conform_trades(spark: SparkSession, feed_dir: str) -> DataFrame:
         codes(spark, feed_dir, "STATUS"), codes(spark, feed_dir, "TRADE_TYPE"),
         finwire_records(spark, feed_dir, "SEC").select("Symbol"), accounts,
         read_feed(spark, feed_dir, "trades"))
-    return checked.filter(F.size("rules") > 0).select("t_id", "batch_id", "cdc_dsn", "rules")
+    return quarantined(
+        "conform_trades", checked.filter(F.size("rules") > 0).select("t_id", "batch_id", "cdc_dsn", "rules"))
 
 
 CONFORM_TRADES_SQL = """

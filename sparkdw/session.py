@@ -9,11 +9,10 @@ without the setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless timestamps are read as UTC wall time,
 # adaptive execution re-plans joins and splits skewed partitions at runtime.
@@ -91,10 +90,12 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when the path is local (no-op for URIs)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back: computed once,
+    however often it is used, and still there when executors are lost."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df):

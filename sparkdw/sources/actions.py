@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import landed
 from .tables import read_feed
 
 # Output column -> path inside an action row.
@@ -65,8 +66,9 @@ def flatten_actions(actions: DataFrame) -> DataFrame:
 
 
 def land_customer_actions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The flattened action log, one typed row per action and account."""
-    return flatten_actions(read_feed(spark, feed_dir, "customer_actions"))
+    """The flattened action log, one typed row per action and account, written
+    once for all loads that start from it."""
+    return landed(flatten_actions(read_feed(spark, feed_dir, "customer_actions")), "customer-actions")
 
 
 def customer_rows(actions: DataFrame) -> DataFrame:

@@ -62,28 +62,38 @@ def scan_csv_glob(spark: SparkSession, folder: str, pattern: str,
             .csv(folder))
 
 
+def _in_file_order(raw: DataFrame, out: str) -> DataFrame:
+    """``raw``, just read from files, with a number that increases with the path
+    of the file and then with the position in it.
+
+    The number is the first byte of the part of the file that holds a row, plus
+    the rows before it in that part.  Files may have up to 16 TB, in any number
+    of parts.
+    """
+    raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_mid"))
+    parts = raw.groupBy("_file", "_start").agg(F.min("_mid").alias("_first"))
+    files = parts.select("_file").distinct()
+    ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy("_file")))
+    number = (F.shiftleft(F.col("_rank").cast("long"), 44) + F.col("_start") + F.col("_mid") - F.col("_first"))
+    return raw.join(parts.join(ranked, "_file"), ["_file", "_start"]).withColumn(out, number).drop(
+        "_file", "_start", "_mid", "_first", "_rank")
+
+
 def scan_fixed_width(spark: SparkSession, folder: str,
                      pattern: str = "FINWIRE[0-9][0-9][0-9][0-9]Q[1-4]") -> DataFrame:
     """Quarterly fixed-width files as (rec_id, src_file, line) rows.
 
     Audit files beside them are skipped by the glob.  ``rec_id`` increases
-    with the file name (year, quarter) and then with the position of the line:
-    the first byte of the part of the file that holds it, plus the number of
-    lines before it in that part.  Files may have up to 16 TB, in any number of
-    parts.
+    with the file (year, quarter) and then with the position of the line.
+    Lines end in a line feed only, so a carriage return before it stays.  Files
+    may also lie in folders named ``src_file=<name>``.
     """
-    raw = (spark.read.option("pathGlobFilter", pattern).text(folder)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_name").alias("src_file"),
-                   F.col("_metadata.file_block_start").alias("_start"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    parts = raw.groupBy("src_file", "_start").agg(F.min("_mid").alias("_first"))
-    files = parts.select("src_file").distinct()
-    ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy("src_file")))
-    return raw.join(parts.join(ranked, "src_file"), ["src_file", "_start"]).select(
-        (F.shiftleft(F.col("_rank").cast("long"), 44)
-         + F.col("_start") + F.col("_mid") - F.col("_first")).alias("rec_id"),
-        "src_file", "line")
+    raw = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    if "src_file" not in raw.columns:
+        raw = raw.withColumn("src_file", F.col("_metadata.file_name"))
+    return _in_file_order(raw, "rec_id").select("rec_id", "src_file", F.col("value").alias("line"))
 
 
 # ------------------------------------------------------------------ XML
@@ -129,11 +139,13 @@ def scan_xml_actions(spark: SparkSession, path: str, batch_id: int,
     """The XML customer action log in the action-table layout.
 
     Leaves are read as text so an empty element stays ``""`` (clear) and a
-    missing one stays NULL (keep).  ``action_seq`` is the document position.
+    missing one stays NULL (keep).  ``action_seq`` increases with the file and the
+    position in it, and with the batch.
     """
     raw = (spark.read.schema(ACTION_XML_SCHEMA).option("rowTag", row_tag)
            .option("valueTag", "_VALUE").option("nullValue", "\u0000")
-           .xml(path).withColumn("_pos", F.monotonically_increasing_id()))
+           .option("ignoreSurroundingSpaces", "false").xml(path))
+    raw = _in_file_order(raw, "_pos")
     c = F.col("Customer")
 
     def phone(n: int):
@@ -175,7 +187,7 @@ def scan_xml_actions(spark: SparkSession, path: str, batch_id: int,
             a.getField("CA_NAME").alias("ca_name"))).alias("accounts"),
     )
     return raw.select(
-        F.col("_pos").alias("action_seq"),
+        (F.shiftleft(F.lit(batch_id).cast("long"), 56) + F.col("_pos")).alias("action_seq"),
         F.lit(batch_id).alias("batch_id"),
         F.col("_ActionType").alias("action_type"),
         F.to_timestamp_ntz(F.col("_ActionTS"), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("action_ts"),

@@ -27,8 +27,8 @@ FEEDS = (
     "tax_rates",
 )
 
-# Batch dates of the feeds: batch 1 is the historical load, 2 and 3 are
-# incremental days.
+# Dates of the batches so far: batch 1 is the historical load, the others are
+# incremental days.  Loads of later batches are given theirs.
 BATCH_DATES = {
     1: _dt.date(2016, 12, 29),
     2: _dt.date(2016, 12, 30),
@@ -53,7 +53,7 @@ def batch(df: DataFrame, batch_id: int, col: str = "batch_id") -> DataFrame:
 
 
 def batch_date(batch_col: Column, dates: dict | None = None) -> Column:
-    """Date of a batch id, from a fixed, three-entry calendar (constant-folded)."""
+    """Date of a batch id, from ``dates`` (by batch; default: those so far)."""
     dates = dates or BATCH_DATES
     expr = None
     for bid, day in sorted(dates.items()):
@@ -63,7 +63,10 @@ def batch_date(batch_col: Column, dates: dict | None = None) -> Column:
 
 
 def batch_date_lit(batch_id: int, dates: dict | None = None) -> Column:
-    return F.lit((dates or BATCH_DATES)[batch_id])
+    day = (dates or BATCH_DATES).get(batch_id)
+    if day is None:
+        raise ValueError(f"batch {batch_id} needs a date")
+    return F.lit(day)
 
 
 def date_key(day: Column) -> Column:

@@ -26,7 +26,7 @@ def _after(spark, sf, rows, last):
     brokers = spark.createDataFrame([(1, 11), (2, 12)], "SK_BrokerID long, BrokerID long")
     dim = accounts.build_dim_account(actions, customers, brokers).table
     for batch in range(2, last + 1):
-        dim = accounts.apply_account_batch(dim, actions, batch, customers, brokers)
+        dim = accounts.apply_account_batch(dim, actions, batch, customers, brokers).table
     return [tuple(r) for r in dim.orderBy("EffectiveDate").select(
         "Status", "AccountDesc", "SK_BrokerID", "IsCurrent", F.dayofmonth("EffectiveDate")).collect()]
 
