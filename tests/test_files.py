@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from sparkdw.plans.companies import build_dim_company
 from sparkdw.plans.customers import versions_from_actions
-from sparkdw.sources import files
+from sparkdw.sources import files, raw
 from sparkdw.sources.finwire import CMP_LAYOUT, slice_records
 
 
@@ -118,3 +118,28 @@ def test_cdc_and_sink_round_trip(spark):
     files.write_batch(df, out, "cash", 2)
     files.write_batch(df, out, "cash", 2)
     assert files.read_appended(spark, out, "cash").filter(F.col("BatchID") == 2).count() == 1
+
+
+def test_raw_batches_lose_nothing(spark, tiny, tmp_path):
+    texts = [None, "", " a ", 'say "hi", \\ |', '"', "é,|", "\\N", "null"]
+    odd = {
+        "prospects": [(t, b) for t in texts for b in (1, 2)],
+        "cash_txns": [(t, b) for t in texts * 2 for b in (1, 2)],
+    }
+    feeds = f"{tmp_path}/odd"
+    for name in ("finwire", "customer_actions", *raw.LAYOUTS):
+        feed = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name in odd:
+            text = "last_name" if name == "prospects" else "ct_name"
+            made = spark.createDataFrame(odd[name], f"{text} string, batch_id int")
+            feed = feed.unionByName(made, allowMissingColumns=True)
+        feed.write.parquet(f"{feeds}/{name}.parquet")
+    batches = raw.export_batches(spark, feeds, f"{tmp_path}/raw")
+    back = raw.land_batches(spark, f"{tmp_path}/raw", f"{tmp_path}/back", batches)
+    for name in ("finwire", "customer_actions", *raw.LAYOUTS):
+        want, got = (spark.read.parquet(f"{d}/{name}.parquet") for d in (feeds, back))
+        order = {"finwire": "rec_id", "customer_actions": "action_seq"}.get(name)
+        rows = lambda df: [str(r) for r in (df.orderBy(order).drop(order) if order else df).select(
+            [c for c in want.columns if c != order]).collect()]
+        assert dict(want.dtypes) == dict(got.dtypes)
+        assert rows(want) == rows(got) if order else sorted(rows(want)) == sorted(rows(got)), name
