@@ -24,7 +24,7 @@ from sparkdw.llm.tables import landed, read_table
 
 #: Errors allowed per character of an item.
 ERROR_RATE = 0.08
-#: Shorter items must occur without errors, and not as a part of longer words.
+#: Shorter items must not begin or end within longer words.
 LEAST_CHARS = 30
 #: Characters of the items searched in one pass.
 BLOCK_CHARS = 1_000_000
@@ -74,7 +74,7 @@ class Items:
     """A block of test items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float = ERROR_RATE):
-        self.items = [(key, text, int(len(text) * rate) if len(text) >= LEAST_CHARS else 0) for key, text in items]
+        self.items = [(key, text, int(len(text) * rate)) for key, text in items]
         pieces = defaultdict(list)
         for i, (_, text, most) in enumerate(self.items):
             cuts = [len(text) * j // (most + 1) for j in range(most + 2)]
@@ -96,28 +96,31 @@ class Items:
         found = []
         for i, places in begins.items():
             key, item, most = self.items[i]
-            if len(item) < LEAST_CHARS:
-                whole = [a for a in places if _whole_words(text, a, a + len(item))]
-                found += [(key, 0, min(whole), min(whole) + len(item))] if whole else []
-                continue
+            short = len(item) < LEAST_CHARS
             best, window = None, None
             for place in [*sorted(places), None]:
-                if window and (place is None or place - most > window[1]):
-                    a = max(0, window[0])
-                    hit = best_match(item, text[a : window[1]], most)
-                    if hit and (best is None or hit[0] < best[0]):
-                        best = hit[0], a + hit[1]
+                if window and (short or place is None or place - most > window[1]):
+                    hit = self._hit(item, text, max(0, window[0]), window[1], most)
+                    if hit and (best is None or hit[0] < best[0]) and (not short or _whole_words(text, *hit[1:])):
+                        best = hit
                     window = None
                 if place is not None:
                     # Hits near each other share a window.
                     window = (window or (place - most,))[0], place + len(item) + most
             if best:
-                errors, end = best
-                a = max(0, end - len(item) - errors)
-                length = best_match(item[::-1], text[a:end][::-1], errors)[1]
-                found.append((key, errors, end - length, end))
+                found.append((key, *best))
         return sorted(found)
 
+    @staticmethod
+    def _hit(item: str, text: str, a: int, b: int, most: int) -> tuple[int, int, int] | None:
+        """(errors, start, end) of the best occurrence between ``a`` and ``b``."""
+        hit = best_match(item, text[a:b], most)
+        if hit is None:
+            return None
+        errors, end = hit[0], a + hit[1]
+        a = max(0, end - len(item) - errors)
+        return errors, end - best_match(item[::-1], text[a:end][::-1], errors)[1], end
+
 
 def blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
     """The items (item_id, text) in blocks of about ``chars`` characters; the

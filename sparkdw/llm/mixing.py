@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkdw.llm.tables import landed, read_table
+from sparkdw.llm.tables import landed, packed, read_table
 from sparkdw.llm.words import words
 
 #: Words of a block.
@@ -78,8 +78,10 @@ def mixed(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), seed: int = 0) ->
     """``docs`` with ``size`` (words), ``source_size``, ``target`` (of its
     source) and ``taken`` (words that the mix takes, repeats counted).
 
-    The driver holds one number per source, as it holds the weights.
+    Columns of these names that ``docs`` has already give way to them.  The driver
+    holds one number per source, as it holds the weights.
     """
+    docs = docs.drop("size", "source_size", "target", "taken")
     spark = docs.sparkSession
     own = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = docs.withColumn("size", F.size(words(F.col("text"))).cast("long")).withColumn("_order", own)
@@ -130,9 +132,10 @@ def mixed(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), seed: int = 0) ->
 def mix_documents(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), seed: int = 0) -> DataFrame:
     """The mix itself: whole documents, each as often as the mix takes it,
     rounded, with the columns they came with."""
+    docs, own = packed(docs, "doc_id", "text", "source")
     copies = F.round(F.try_divide(F.col("taken"), F.col("size"))).cast("int")
     out = mixed(docs, cycle, seed).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)))))
-    return out.select(*docs.columns)
+    return out.select(*own)
 
 
 def source_mix(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sparkdw.llm.components import components
 from sparkdw.llm.shingles import mixed_bits, shingle_sets
-from sparkdw.llm.tables import landed, read_table
+from sparkdw.llm.tables import landed, packed, read_table
 
 #: Minima per band, and bands.  A pair of similarity 0.8 misses all bands with
 #: a chance of 6 in 100,000.
@@ -37,6 +37,8 @@ ROWS, BANDS = 6, 32
 BITS = 2
 #: The estimate may fall below the similarity by so much: five standard deviations.
 SLACK = 0.17
+#: Sets of fewer shingles are compared without an estimate.
+SMALL = 20
 #: Bits of a print, and members of a bucket that are compared in one group.
 PRINT_BITS, BLOCK = 2048, 2000
 
@@ -56,7 +58,7 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def _packed(minima: np.ndarray) -> np.ndarray:
     """The lowest ``BITS`` bits of each minimum, 64 / BITS of them per integer."""
-    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, 64 // BITS)
+    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), _HASHES * BITS // 64, 64 // BITS)
     return (low << np.arange(0, 64, BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
@@ -206,7 +208,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         for side in ("a", "b"):
             pairs = pairs.join(first.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("low").alias(f"low_{side}")), side)
         sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        return pairs.filter(sizes & (estimated_similarity(F.col("low_a"), F.col("low_b")) >= percent / 100 - SLACK)).select("a", "b")
+        # The estimate isn't good enough for very small sets, which are soon compared.
+        small = F.greatest("n_a", "n_b") < SMALL
+        near = estimated_similarity(F.col("low_a"), F.col("low_b")) >= percent / 100 - SLACK
+        return pairs.filter(sizes & (small | near)).select("a", "b")
 
     buckets = first.select("id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(0), "id").alias("rank"), F.col("id").alias("centre"))).alias("c"), F.count("*").alias("n")).filter("n > 1")
@@ -232,9 +237,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with the columns of ``docs``."""
-    gone = near_duplicates(docs, n, percent).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, with the columns of ``docs``.
+
+    Of rows with one doc_id, any one stays.  Documents without an id are told
+    apart by their texts, and go where a near duplicate has an id.
+    """
+    # Above all ids in use, and equal for equal texts.
+    unnamed = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62))
+    own, columns = packed(docs, "doc_id", "text")
+    own = own.withColumn("_id", F.coalesce("doc_id", unnamed))
+    gone = near_duplicates(own.select(F.col("_id").alias("doc_id"), "text"), n, percent).filter("not kept")
+    left = own.join(gone.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
+    again = landed(own.groupBy("_id").count().filter("count > 1").select("_id"), "near-repeated")
+    # Only repeated rows have to meet.
+    once = left.join(again, "_id", "left_anti")
+    return once.union(left.join(again, "_id", "left_semi").dropDuplicates(["_id"])).select(*columns)
 
 
 def near_duplicate_groups(spark: SparkSession, feed_dir: str) -> DataFrame:

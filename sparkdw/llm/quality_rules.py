@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from sparkdw.llm.tables import landed, read_table
+from sparkdw.llm.tables import landed, packed, read_table
 from sparkdw.llm.words import SPACES, words
 
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
@@ -202,10 +202,7 @@ def judged(docs: DataFrame, limits: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the base rules and their group's cutoffs, with
     the columns they came with.  Texts are measured twice rather than shuffled."""
-    name = "measures"
-    own = docs.columns
-    if name in own:
-        raise ValueError(f"a column is called {name}")
+    docs, own = packed(docs, "text", "lang", "source")
     limits = landed(cutoffs(sketches(measured(docs))), "quality-cutoffs")
     return judged(measured(docs), limits).filter("kept").select(*own)
 

@@ -90,7 +90,7 @@ def splitters(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> lis
             count = min(PROBES, last - first + 1)
             probes |= {(first + (last - first) * i // max(1, count - 1)) * step for i in range(count)}
         keys = np.array(sorted(probes), dtype=np.int64)
-        for x in zip(keys.tolist(), *(v.tolist() for v in _below(rows, keys - 1))):
+        for x in zip(keys.tolist(), *(v.tolist() for v in _below(rows, keys))):
             for j in open_:
                 if low[j][0] < x[0] < high[j][0]:
                     if x[1] <= goals[j]:
@@ -104,8 +104,10 @@ def sharded(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE) -> D
     within the shard, without gaps from 0.
 
     Shards have nearly equally many bytes, as far as single documents allow.
-    Slots mix the order of documents.  A null text counts as empty.
+    Slots mix the order of documents.  A null text counts as empty.  Columns of
+    these names that ``docs`` has already give way to them.
     """
+    docs = docs.drop("size", "shard", "slot")
     keyed = docs.withColumn("size", text_bytes()).withColumn("_key", sort_key())
     keyed = keyed.withColumn("_part", F.xxhash64(F.lit(11), "doc_id"))
     rows = landed(keyed.select(F.col("_key").alias("key"), "size", "_part"), "shard-keys")

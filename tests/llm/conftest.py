@@ -14,6 +14,6 @@ def docs(spark):
 
     def make(texts, source="web"):
         rows = [(i, t, None if i % 5 == 4 else "en", source if i % 7 else None, i) for i, t in enumerate(texts)]
-        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long").drop("size")
+        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long")
 
     return make
