@@ -38,9 +38,17 @@ _CODE[np.frombuffer(LETTERS.encode(), np.uint8)] = np.arange(1, _N)
 #: Strings to learn ordinary text from, and strings to judge.  Neither is a part of a word.
 ORDINARY = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]{8,}(?!\w)")
 CANDIDATE = re.compile(r"(?<!\w)[A-Za-z0-9+/_=-]{16,}(?!\w)")
-#: Random by a factor of e to this power at least, per character.  Names with a
-#: number or a capital letter stay below it.
-LEAST_RATIO = 3.5
+#: Kinds of characters; a random string is taken to use all of those of its kinds alike.
+ALPHABETS = tuple((re.compile(f"[{chars}]"), n) for chars, n in (("a-z", 26), ("A-Z", 26), ("0-9", 10), ("+/_=-", 5)))
+#: Characters that ordinary names use alike: either case of a letter, digits, and
+#: whatever separates words.
+_FOLDED = [" ", *("0" if c.isdigit() else c.lower() if c.isalpha() else " " for c in LETTERS)]
+_ALIKE = np.array([[x == y for y in sorted(set(_FOLDED))] for x in _FOLDED], dtype=float)
+#: Share of each character's followers that ordinary text takes from all characters,
+#: seen together or not.  As a share, it weighs the same in a corpus of any size.
+UNSEEN = 0.02
+#: Random by a factor of e to this power at least, per character.
+LEAST_RATIO = 1.25
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -76,12 +84,8 @@ def labelled_samples(text: str) -> tuple[list[str], list[str]]:
 
 
 def train(docs: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio, random against ordinary, of each pair of
-    characters, from the whole texts of ``docs``.
-
-    Half of the model of random strings holds all characters equally likely, so
-    it knows strings of other alphabets than those of the secrets found.
-    """
+    """How likely each character follows each other one in ordinary strings and in
+    secrets, from the whole texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _N * _N), dtype=np.int64)
@@ -99,32 +103,44 @@ def train(docs: DataFrame) -> np.ndarray:
     for pair, n in rows.collect():  # at most one row per class and pair of characters
         counts[pair] += n
     ordinary, secret = counts.reshape(2, _N, _N)
-    # A character seldom followed by others is taken to be followed as all are.
     usual = (ordinary.sum(axis=0) + 1) / (ordinary.sum() + _N)
+    # A character seldom seen is taken to be followed as all are.
     ordinary = (ordinary + 5 * usual) / (ordinary.sum(axis=1, keepdims=True) + 5)
+    # Names in capitals or joined by lines are made of the same words as others.
+    alike = _ALIKE.T @ counts[: _N * _N].reshape(_N, _N) @ _ALIKE + 1
+    alike = _ALIKE @ (alike / alike.sum(axis=1, keepdims=True)) @ (_ALIKE / _ALIKE.sum(axis=0)).T
+    ordinary = (1 - UNSEEN) * (ordinary + alike) / 2 + UNSEEN * (usual + 1 / _N) / 2
     secret = (secret + 1) / (secret.sum(axis=1, keepdims=True) + _N)
-    return np.log((secret + 1 / _N) / 2 / ordinary)
+    return np.stack([ordinary, secret])
 
 
-def random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def randomness(word: str, model: np.ndarray) -> float:
+    """Log-likelihood ratio per character of ``word``, random against ordinary.
+
+    Half of the model of random strings holds all characters of the word's kinds
+    equally likely, so it knows other alphabets than those of the secrets found.
+    """
+    codes = _CODE[np.frombuffer(f" {word} ".encode(), np.uint8)]
+    ordinary, secret = model[:, codes[:-1], codes[1:]]
+    size = 1 + sum(n for kind, n in ALPHABETS if kind.search(word))
+    return float(np.log((secret + 1 / size) / 2 / ordinary).sum()) / len(word)
+
+
+def random_spans(text: str, model: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings outside the ``known`` spans that are random by ``LEAST_RATIO``.
-    Numbers and words of letters in one case aren't secrets."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if sum(map(bool, (re.search("[a-z]", word), re.search("[A-Z]", word), re.search("[0-9]", word)))) < 2:
-            continue
-        codes = _CODE[np.frombuffer(f" {word} ".encode(), np.uint8)]
-        if ratio[codes[:-1], codes[1:]].sum() >= LEAST_RATIO * len(word) and not any(a < m.end() and m.start() < b for a, _, b in known):
-            found.append((m.start(), 3, m.end()))
-    return found
+    Strings without a letter are numbers or lines, not secrets."""
+    return [
+        (m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
+        if re.search("[A-Za-z]", m[0]) and randomness(m[0], model) >= LEAST_RATIO
+        and not any(a < m.end() and m.start() < b for a, _, b in known)
+    ]
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in spans)
 
 
-def scanned(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
+def scanned(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Per document the secrets of its whole text: n_assign, n_access, n_hex and
     n_random, ``base_sha256`` of the pattern matches and all ``spans``, both as
     kind:start:end in code points, comma-joined.  A null text has none."""
@@ -135,7 +151,7 @@ def scanned(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
             rows = []
             for text in batch.column(1).to_pylist():
                 base = base_spans(text or "")
-                spans = sorted(base + random_spans(text or "", ratio, base))
+                spans = sorted(base + random_spans(text or "", model, base))
                 n = [sum(s[1] == k for s in spans) for k in range(len(KINDS))]
                 rows.append((*n, hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
             columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.int64(),) * 4 + (pa.string(),) * 2]
