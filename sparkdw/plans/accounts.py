@@ -8,8 +8,6 @@ before.  Each event is one version.  The owner never changes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,21 +126,46 @@ def load_dim_account(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- incremental
 
-def apply_account_batch(dim: DataFrame, actions: DataFrame, batch_id: int,
+HEAD_COLUMNS = ("AccountID", "OwnerID", "Status", "AccountDesc", "TaxStatus", "BrokerID",
+                "BatchID", "action_ts", "action_seq")
+
+
+def account_heads(loaded: Loaded, batch_id: int = 1, before: DataFrame | None = None) -> DataFrame:
+    """Each account's owner and latest attributes after a batch: all that the next
+    batch needs to go on from.
+
+    Rejected versions count too, so a later patch can complete them.  ``before``
+    is what this returned for the batch before.
+    """
+    heads = loaded.table.filter(F.col("BatchID") == batch_id).select(*HEAD_COLUMNS).unionByName(
+        loaded.rejects.select(*HEAD_COLUMNS))
+    if before is not None:
+        heads = heads.unionByName(before)
+    return heads.groupBy("AccountID").agg(
+        F.max_by(F.struct(*HEAD_COLUMNS[1:]), F.struct("BatchID", "action_ts", "action_seq")).alias("_head")
+    ).select("AccountID", "_head.*")
+
+
+def apply_account_batch(dim: DataFrame, heads: DataFrame, actions: DataFrame, batch_id: int,
                         customers_after: DataFrame, brokers: DataFrame) -> Loaded:
     """DimAccount (with helper columns) after one more batch.
 
-    The history of touched accounts is replayed, versions that were rejected
-    earlier included, so a later patch can complete them; new versions take the
-    owner's current customer key and keys from ``max + 1``.  A new version ends
-    the one before it even if it is rejected itself.
+    Only the batch's own actions are read: touched accounts go on from their
+    ``heads``.  New versions take the owner's current customer key and keys from
+    ``max + 1``.  A new version ends the one before it even if it is rejected itself.
     """
-    owners = account_owners(actions.filter(F.col("batch_id") <= batch_id))
+    opened = account_owners(actions.filter(F.col("batch_id") == batch_id))
+    known = heads.select("AccountID", F.col("OwnerID").alias("_owner"))
+    # An account of an earlier batch was opened before anything in this one.
+    first = F.when(F.col("_owner").isNotNull(), F.lit(0)).otherwise(F.col("open_batch_id"))
+    owners = opened.join(known, "AccountID", "full").withColumns({
+        "OwnerID": F.coalesce("_owner", "OwnerID"), "open_batch_id": first}).drop("_owner")
     events = account_events(actions, batch_id, owners)
     touched = events.select("AccountID").distinct()
-    seeds = [account_events(actions, b, owners) for b in range(1, batch_id)]
-    seeds = reduce(DataFrame.unionByName, seeds).join(touched, "AccountID", "left_semi")
-    seeds = seeds.withColumn("_seed", F.lit(True))
+    seeds = heads.join(touched, "AccountID", "left_semi").select(
+        "AccountID", F.col("BatchID").alias("batch_id"), "action_ts", "action_seq",
+        F.col("Status").alias("_status"), "AccountDesc", F.col("TaxStatus").cast("string").alias("TaxStatus"),
+        "BrokerID", F.lit(True).alias("_seed"))
     replayed = replay_accounts(seeds.unionByName(events))
     new = replayed.filter(~F.col("_seed")).join(
         owners.select("AccountID", "OwnerID"), "AccountID", "left")
@@ -171,9 +194,11 @@ def account_loads(spark: SparkSession, feed_dir: str, batch_id: int) -> dict[int
     brokers = checkpointed(dim_broker(spark, feed_dir).table)
     customers = customer_dimensions(spark, feed_dir, batch_id)
     loads = {1: build_dim_account(actions, customers[1], brokers)}
+    heads = checkpointed(account_heads(loads[1]))
     for b in range(2, batch_id + 1):
-        loads[b] = apply_account_batch(loads[b - 1].table, actions, b, customers[b], brokers)
+        loads[b] = apply_account_batch(loads[b - 1].table, heads, actions, b, customers[b], brokers)
         loads[b].table = checkpointed(loads[b].table)
+        heads = checkpointed(account_heads(loads[b], b, heads))
     return loads
 
 

@@ -24,10 +24,14 @@ def _after(spark, sf, rows, last):
         [(5, 7, True, dt.date(2015, 1, 1), dt.date(9999, 12, 31))],
         "SK_CustomerID long, CustomerID long, IsCurrent boolean, EffectiveDate date, EndDate date")
     brokers = spark.createDataFrame([(1, 11), (2, 12)], "SK_BrokerID long, BrokerID long")
-    dim = accounts.build_dim_account(actions, customers, brokers).table
+    loaded = accounts.build_dim_account(actions, customers, brokers)
+    heads = accounts.account_heads(loaded)
     for batch in range(2, last + 1):
-        dim = accounts.apply_account_batch(dim, actions, batch, customers, brokers).table
-    return [tuple(r) for r in dim.orderBy("EffectiveDate").select(
+        # What earlier batches left behind is enough: their actions aren't read again.
+        new = actions.filter(F.col("batch_id") == batch)
+        loaded = accounts.apply_account_batch(loaded.table, heads, new, batch, customers, brokers)
+        heads = accounts.account_heads(loaded, batch, heads)
+    return [tuple(r) for r in loaded.table.orderBy("EffectiveDate").select(
         "Status", "AccountDesc", "SK_BrokerID", "IsCurrent", F.dayofmonth("EffectiveDate")).collect()]
 
 
