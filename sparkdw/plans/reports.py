@@ -197,3 +197,48 @@ def commission_by_manager(spark: SparkSession, feed_dir: str) -> DataFrame:
     return teams.select(
         F.col("id").alias("employee_id"), F.col("own").alias("own_commission"), F.col("team_size").cast("long").alias("team_size"),
         F.col("team_total").cast(MONEY).alias("team_commission"))
+
+
+# ------------------------------------------------------------------ taxes
+
+def tax_statements(gains: DataFrame, charged: DataFrame, owners: DataFrame, tax_ids: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each customer's gains, losses, tax due and tax charged per calendar year.
+
+    ``gains`` has account, year and gain; ``charged`` account, year and tax; ``owners``
+    account and c_id; ``tax_ids`` c_id, year, national and local, the last ids given in
+    a year (null: none given); ``rates`` tx_id and tx_rate.  An id holds until another
+    one is given.
+    """
+    gain = F.col("gain")
+    rows = gains.select("account", "year", F.when(gain > 0, gain).alias("gains"), F.when(gain < 0, gain).alias("losses"))
+    rows = rows.unionByName(charged, allowMissingColumns=True)
+    money = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast(MONEY).alias(name)
+    # Summed per account first, so that a busy account joins its owner as a few rows.
+    rows = rows.groupBy("account", "year").agg(*map(money, ("gains", "losses", "tax")))
+    out = rows.join(owners, "account").groupBy("c_id", "year").agg(*map(money, ("gains", "losses", "tax")))
+    for kind in ("national", "local"):
+        given = tax_ids.select("c_id", "year", kind).filter(F.col(kind).isNotNull())
+        out = latest_before(out, given, ["c_id"], "year", kind).join(
+            rates.select(F.col("tx_id").alias(kind), F.col("tx_rate").alias(f"{kind}_rate")), kind, "left")
+    net = F.col("gains") + F.col("losses")
+    rate = F.coalesce("national_rate", F.lit(0)) + F.coalesce("local_rate", F.lit(0))
+    return out.select(
+        "c_id", F.col("year").alias("tax_year"), "gains", "losses", "national_rate", "local_rate",
+        F.when(net < 0, F.lit(0)).otherwise(F.round(net * rate, 2)).cast(MONEY).alias("tax_due"),
+        F.col("tax").alias("tax_charged"))
+
+
+def yearly_tax_statements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Tax due on each customer's realized gains and tax already charged on trades, per year."""
+    actions = read_feed(spark, feed_dir, "customer_actions")
+    order = F.struct("action_ts", "action_seq")
+    owners = actions.filter("action_type IN ('NEW', 'ADDACCT')").select(
+        F.explode("customer.accounts.ca_id").alias("account"), F.col("customer.c_id").alias("c_id"), order.alias("at")
+    ).groupBy("account").agg(F.min_by("c_id", "at").alias("c_id"))
+    last = lambda code, name: F.max_by(code, F.when(F.col(code) != "", order)).alias(name)
+    tax_ids = actions.select("customer.c_id", "customer.tax_info.*", "action_ts", "action_seq").groupBy(
+        "c_id", F.year("action_ts").alias("year")).agg(last("c_nat_tx_id", "national"), last("c_lcl_tx_id", "local"))
+    gains = realized_gains(spark, feed_dir).select(F.col("t_ca_id").alias("account"), F.year("closed_on").alias("year"), "gain")
+    charged = read_feed(spark, feed_dir, "trades").filter("t_st_id = 'CMPT'").select(
+        F.col("t_ca_id").alias("account"), F.year("t_dts").alias("year"), F.col("t_tax").alias("tax"))
+    return tax_statements(gains, charged, owners, tax_ids, read_feed(spark, feed_dir, "tax_rates"))

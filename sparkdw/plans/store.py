@@ -53,3 +53,8 @@ def logged(job: str, messages: DataFrame, batch_id: int = 1) -> DataFrame:
 def quarantined(job: str, rows: DataFrame, batch_id: int = 1) -> DataFrame:
     """Write rows that break rules, with the ``rules``, to the job's quarantine."""
     return _written(rows, f"{_root(rows.sparkSession)}/_rejects", job, batch_id)
+
+
+def restated(name: str, table: DataFrame, batch_id: int) -> DataFrame:
+    """Write a fact corrected up to a batch, whole, beside the one that loads append to."""
+    return _written(table, f"{_root(table.sparkSession)}/_restated", name, batch_id, snapshot=True)
