@@ -71,6 +71,21 @@ def test_value_at_risk(spark, n_days):
             assert at_risk is None and shortfall is None
 
 
+def test_value_at_risk_does_not_copy_prices_to_positions(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def on_disk():
+        files = blocks.getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    positions = spark.range(20_000).selectExpr("id DIV 10 AS account", "string(id % 10) AS symbol", "int(1 + id % 7) AS quantity")
+    prices = spark.range(5_000).selectExpr(
+        "string(id % 10) AS symbol", "date_add(date'2015-01-01', int(id DIV 10)) AS day", "CAST(10 + rand(1) AS decimal(8,2)) AS close")
+    before = on_disk()
+    assert risk.value_at_risk(positions, prices).filter("value_at_risk > 0").count() == 2_000
+    assert on_disk() - before < 20_000_000
+
+
 def test_yearly_taxes(spark, tiny):
     got = {(r.c_id, r.tax_year): tuple(r)[2:] for r in reports.yearly_tax_statements(spark, tiny).collect()}
     actions = sorted(spark.read.parquet(f"{tiny}/customer_actions.parquet").collect(), key=lambda r: (r.action_ts, r.action_seq))
