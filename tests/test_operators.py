@@ -1,6 +1,9 @@
 """Small operators on rows built here (values invented for the tests)."""
 
+import collections
 import datetime as dt
+import random
+import time
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -101,3 +104,29 @@ def test_attach_global_min(spark):
     cal = spark.createDataFrame([(dt.date(1950, 1, 1),), (dt.date(2000, 1, 1),)], "DateValue date")
     got = transforms.attach_global_min(df, cal, "DateValue", "EffectiveDate").collect()
     assert [r.EffectiveDate for r in got] == [dt.date(1950, 1, 1)] * 2
+
+
+def test_rolling_extremes_with_gaps_repeats_and_nulls(spark):
+    rng = random.Random(5)
+    first = dt.date(2015, 1, 1)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *(first + dt.timedelta(days=rng.randint(0, 60)) for _ in range(20))]),
+             rng.choice([None, *map(Decimal, range(5, 12))]), rng.choice([None, *map(Decimal, range(1, 25))])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "key string, day date, high decimal(8,2), low decimal(8,2)")
+    got = measures.rolling_extremes(df, "key", "day", "high", "low", days=10)
+    assert got.columns == ["key", "day", "high", "low", "high_52", "high_52_date", "low_52", "low_52_date"]
+    want = []
+    for key, day, high, low in rows:
+        frame = [r for r in rows if r[0] == key and (r[1] is None if day is None else r[1] and 0 <= (day - r[1]).days < 10)]
+        top = max(frame, key=lambda r: (r[2] is not None, r[2] or 0, -(r[1] or first).toordinal()))
+        bottom = min(frame, key=lambda r: (r[3] is not None, r[3] or 0, (r[1] or first).toordinal()))
+        want.append((key, day, high, low, top[2], top[1], bottom[3], bottom[1]))
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter(want)
+
+
+def test_rolling_extremes_cost_little_over_long_frames(spark):
+    n = 60_000
+    df = spark.range(n).selectExpr("'a' AS key", "date_add(date'1900-01-01', int(id)) AS day", "id % 1000 AS high", "-(id % 1000) AS low")
+    started = time.monotonic()
+    got = measures.rolling_extremes(df, "key", "day", "high", "low", days=n).agg(F.min("high_52"), F.max("high_52"), F.min("low_52")).first()
+    assert tuple(got) == (0, 999, -999)
+    assert time.monotonic() - started < 20
