@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,3 +144,18 @@ def test_raw_batches_lose_nothing(spark, tiny, tmp_path):
             [c for c in want.columns if c != order]).collect()]
         assert dict(want.dtypes) == dict(got.dtypes)
         assert rows(want) == rows(got) if order else sorted(rows(want)) == sorted(rows(got)), name
+
+
+def test_feeds_are_exported_at_once(spark, tiny, monkeypatch):
+    from sparkdw.sources import raw
+    both, order = threading.Barrier(2, timeout=60), []
+
+    def write(df, name, batch_id, path):
+        if name in ("hr_employees", "tax_rates"):
+            both.wait()
+        order.append(name)
+
+    monkeypatch.setattr(raw, "_write", write)
+    assert raw.export_batches(spark, tiny, "unused") == [1, 2, 3]
+    # a batch is complete once its control totals are there
+    assert order[-3:] == ["audit_totals"] * 3 and order.count("audit_totals") == 3
