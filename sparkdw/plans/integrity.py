@@ -76,16 +76,16 @@ def orphans(table: DataFrame, references: dict[str, list[str]], tables: dict[str
     The distinct keys are looked up first.  Those without a match are few, if
     any, so finding their rows needs no shuffle of the table.
     """
-    columns = {column: target for target, own in references.items() for column in own}
-    pair = lambda target, key: F.struct(F.lit(target).alias("target"), F.col(key).cast("long").alias("key"))
-    used = table.select(F.explode(F.array(*[pair(t, c) for c, t in columns.items()])).alias("x")).select("x.*")
-    there = [tables[t].select(F.lit(t).alias("target"), F.col(KEYS[t]).cast("long").alias("key")) for t in references]
-    lost = used.filter("key IS NOT NULL").distinct().join(reduce(DataFrame.unionByName, there), ["target", "key"], "left_anti")
     found: Column = F.lit(False)
-    for i, (column, target) in enumerate(columns.items()):
-        missing = lost.filter(F.col("target") == target).select(F.col("key").alias(f"_k{i}"))
-        table = table.join(missing, F.col(column) == F.col(f"_k{i}"), "left")
-        found = found | F.col(f"_k{i}").isNotNull()
+    for target, own in references.items():
+        # one plain number per row and column: much cheaper than pairs of target and key
+        used = reduce(DataFrame.unionByName, [table.select(F.col(c).cast("long").alias("key")) for c in own]).distinct()
+        there = tables[target].select(F.col(KEYS[target]).cast("long").alias("key"))
+        lost = used.filter("key IS NOT NULL").join(there, "key", "left_anti")
+        for column in own:
+            missing = f"_no_{column}"
+            table = table.join(lost.select(F.col("key").alias(missing)), F.col(column) == F.col(missing), "left")
+            found = found | F.col(missing).isNotNull()
     return table.filter(found)
 
 
