@@ -15,7 +15,7 @@ from ..sources.tables import last_batch, read_feed
 from .accounts import account_dimension_after
 from .cash import last_day_before_batch
 from .companies import dim_company, dim_security, financial
-from .facts import build_fact_cash_balances
+from .facts import CASH_COLUMNS, build_fact_cash_balances
 from .market import MARKET_COLUMNS, build_fact_market_history, last_date_before_batch
 from .store import restated
 
@@ -68,7 +68,7 @@ def restate_late_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     and FactMarketHistory are written beside the stored ones."""
     n = last_batch(spark, feed_dir, "cash_txns")
     cash, daily = read_feed(spark, feed_dir, "cash_txns"), read_feed(spark, feed_dir, "daily_market")
-    restated("FactCashBalances", build_fact_cash_balances(cash, account_dimension_after(spark, feed_dir, n), n).table, n)
+    restated("FactCashBalances", build_fact_cash_balances(cash, account_dimension_after(spark, feed_dir, n), n).table.select(*CASH_COLUMNS), n)
     companies = checkpointed(dim_company(spark, feed_dir).table)
     market = build_fact_market_history(
         daily, dim_security(spark, feed_dir, companies).table, financial(spark, feed_dir, companies).table, n)

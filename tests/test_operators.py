@@ -123,6 +123,21 @@ def test_rolling_extremes_with_gaps_repeats_and_nulls(spark):
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(want)
 
 
+def test_rolling_extremes_of_keys_that_span_batches(spark):
+    rows = [(key, dt.date(2015, 1, 1) + dt.timedelta(days=i), (i * 7) % 11) for key, n in ((None, 9), ("a", 3), ("b", 1), ("c", 20)) for i in range(n)]
+    df = spark.createDataFrame(rows, "key string, day date, price int")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4")
+    try:
+        got = measures.rolling_extremes(df.coalesce(1), "key", "day", "price", "price", days=6).collect()
+    finally:
+        spark.conf.set(setting, before)
+    frame = lambda key, day: [p for k, d, p in rows if k == key and 0 <= (day - d).days < 6]
+    assert collections.Counter((r.key, r.day, r.high_52, r.low_52) for r in got) == collections.Counter(
+        (key, day, max(frame(key, day)), min(frame(key, day))) for key, day, _ in rows)
+
+
 def test_rolling_extremes_cost_little_over_long_frames(spark):
     n = 60_000
     df = spark.range(n).selectExpr("'a' AS key", "date_add(date'1900-01-01', int(id)) AS day", "id % 1000 AS high", "-(id % 1000) AS low")
